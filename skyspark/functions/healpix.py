@@ -170,6 +170,8 @@ def with_pix(
 
 def spread_bits(v: Column, order: int) -> Column:
     """Bits of ``v`` (below ``2**order``) moved to even positions, one table lookup per byte."""
+    if order == 0:
+        return F.lit(0).cast("long")
     table = F.array(*[F.lit(x).cast("long") for x in SPREAD_BYTE])
     out = None
     for k in range((order + 7) // 8):
