@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyspark.functions import healpix as hp
 from skyspark.operators import match as m
-from skyspark.sources.catalogs import usable_position
+from skyspark.sources.catalogs import strip_ws, usable_position
 
 DETECTION_COLUMNS = [
     "det_id", "exposure_id", "ra", "dec", "flux", "flux_err", "band", "event_time", "arrival_time",
@@ -45,7 +45,7 @@ def late(df: DataFrame, limit_s: float = 3600.0) -> DataFrame:
 
 def normalised_band(c: Column) -> Column:
     """Band trimmed and lower-cased."""
-    return F.lower(F.trim(c))
+    return F.lower(strip_ws(c))
 
 
 def usable(df: DataFrame) -> DataFrame:
@@ -132,7 +132,10 @@ def exposure_summary(dets: DataFrame, catalogue: DataFrame, radius: float) -> Da
 
 
 def cell_hour_counts(dets: DataFrame, cell_order: int = 8) -> DataFrame:
-    """Distinct detections and exposures per (cell, UTC hour of exposure)."""
+    """Distinct detections and exposures per (cell, UTC hour of exposure).
+
+    ``dets`` holds one row per detection id (see ``first_arrivals``).
+    """
     u = hp.with_radec_pix(usable(dets), "ra", "dec", cell_order, out="cell")
     return u.groupBy("cell", F.date_trunc("hour", F.col("event_time")).alias("hour")).agg(
         F.count_distinct("det_id").alias("n_detections"), F.count_distinct("exposure_id").alias("n_exposures")

@@ -122,9 +122,18 @@ def ir_positions(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()
     return positions(read_table(spark, data_dir, "ir_sources"), "src_id", extra)
 
 
+def strip_ws(c: Column) -> Column:
+    """Leading and trailing white space removed, Unicode spaces included.
+
+    ``trim`` removes only the ASCII space; catalogue text also carries tabs
+    and no-break spaces.
+    """
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
 def normalise_type(c: Column) -> Column:
     """Object type trimmed and upper-cased; empty becomes null."""
-    t = F.upper(F.trim(c))
+    t = F.upper(strip_ws(c))
     return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
 
 
