@@ -6,6 +6,7 @@ to them with the reason, so nothing is dropped silently.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,22 +28,35 @@ def _persist(spark: SparkSession, name: str, good: DataFrame, bad: DataFrame) ->
     return spark.read.parquet(f"{root}/catalog")
 
 
+def _persist_staged(spark: SparkSession, name: str, staged: DataFrame, good, bad) -> DataFrame:
+    """Write both outputs of one parse; the parsed lines are kept (memory, then disk) meanwhile."""
+    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _persist(spark, name, good(staged), bad(staged))
+    finally:
+        staged.unpersist()
+
+
 def ingest_ir_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw near-infrared lines to the indexed catalogue table, bad lines quarantined."""
-    good, bad = ln.parse_ir_lines(cat.read_table(spark, data_dir, "ir_lines"), ORDER)
-    return _persist(spark, "ingest_ir_lines", good.select(*IR_LINE_COLUMNS), bad)
+    staged = ln.stage_ir_lines(cat.read_table(spark, data_dir, "ir_lines"))
+    return _persist_staged(
+        spark, "ingest_ir_lines", staged, lambda s: ln.accepted_rows(s, ORDER).select(*IR_LINE_COLUMNS), ln.rejected_rows
+    )
 
 
 def ingest_deep_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw optical lines (RA, Dec in fields 1, 2) to the indexed table, bad lines quarantined."""
-    good, bad = ln.parse_deep_lines(cat.read_table(spark, data_dir, "deep_lines"), ORDER)
-    return _persist(spark, "ingest_deep_lines", good.select(*DEEP_LINE_COLUMNS), bad)
+    staged = ln.stage_deep_lines(cat.read_table(spark, data_dir, "deep_lines"))
+    return _persist_staged(
+        spark, "ingest_deep_lines", staged, lambda s: ln.accepted_rows(s, ORDER).select(*DEEP_LINE_COLUMNS), ln.rejected_rows
+    )
 
 
 def read_indexed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indexed text, flat or nested, to typed rows; malformed lines quarantined."""
-    good, bad = ln.parse_indexed_lines(cat.read_table(spark, data_dir, "cell_lines"))
-    return _persist(spark, "read_indexed_lines", good, bad)
+    staged = ln.stage_indexed_lines(cat.read_table(spark, data_dir, "cell_lines"))
+    return _persist_staged(spark, "read_indexed_lines", staged, ln.indexed_accepted, ln.indexed_rejected)
 
 
 def verify_cell_ids(spark: SparkSession, data_dir: str) -> DataFrame:

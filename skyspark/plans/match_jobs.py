@@ -11,7 +11,7 @@ from skyspark.functions import healpix as hp
 from skyspark.operators import groups
 from skyspark.operators import match as m
 from skyspark.plans.catalog_jobs import ORDER, indexed_deep, indexed_ir
-from skyspark.plans.ingest_jobs import _persist
+from skyspark.plans.ingest_jobs import _persist_staged
 from skyspark.session import scratch_path
 from skyspark.sources import catalogs as cat
 from skyspark.sources import lines as ln
@@ -165,10 +165,15 @@ def match_raw_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     Both deliveries are ingested (with quarantines) and the matched pairs are
     written as a table, which is returned.
     """
-    ir_good, ir_bad = ln.parse_ir_lines(cat.read_table(spark, data_dir, "ir_lines"), ORDER)
-    deep_good, deep_bad = ln.parse_deep_lines(cat.read_table(spark, data_dir, "deep_lines"), ORDER)
-    ir_tab = _persist(spark, "match_raw_ir", ir_good.select("path", "line_no", "phi", "theta", "pix"), ir_bad)
-    deep_tab = _persist(spark, "match_raw_deep", deep_good.select("path", "line_no", "phi", "theta", "pix"), deep_bad)
+    cols = ["path", "line_no", "phi", "theta", "pix"]
+    ir_tab = _persist_staged(
+        spark, "match_raw_ir", ln.stage_ir_lines(cat.read_table(spark, data_dir, "ir_lines")),
+        lambda s: ln.accepted_rows(s, ORDER).select(*cols), ln.rejected_rows,
+    )
+    deep_tab = _persist_staged(
+        spark, "match_raw_deep", ln.stage_deep_lines(cat.read_table(spark, data_dir, "deep_lines")),
+        lambda s: ln.accepted_rows(s, ORDER).select(*cols), ln.rejected_rows,
+    )
     left = ir_tab.select(
         F.col("path").alias("left_path"), F.col("line_no").alias("left_line_no"), "pix",
         F.col("phi").alias("phi_left"), F.col("theta").alias("theta_left"),

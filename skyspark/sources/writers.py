@@ -44,14 +44,18 @@ def write_sky_tree(
 
     Rows are range-partitioned on ``pix`` itself, so every task writes one
     contiguous stretch of sky and a crowded region is split over several
-    tasks (and part files) instead of landing in one. ``mode`` is ``append``
-    (add a batch, leaving existing files) or ``overwrite``.
+    tasks (and part files) instead of landing in one. The number of ranges is
+    ``spark.sql.shuffle.partitions`` (sized to the cluster), fixed so that
+    adaptive execution does not merge small ranges into a few tasks that would
+    each write thousands of region files. ``mode`` is ``append`` (add a batch,
+    leaving existing files) or ``overwrite``.
     """
     a, b = orders
     cols = [f"c{a}", f"c{b}"]
     staged = df.withColumns({cols[0]: hp.ancestor(pix, order, a), cols[1]: hp.ancestor(pix, order, b)})
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        staged.repartitionByRange(F.col(pix))
+        staged.repartitionByRange(n, F.col(pix))
         .sortWithinPartitions(*cols, pix)
         .write.mode(mode)
         .partitionBy(*cols)
