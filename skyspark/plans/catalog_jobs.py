@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyspark.functions import healpix as hp
+from skyspark.functions import healpix_sql as hsql
 from skyspark.operators import cells, layout
 from skyspark.session import scratch_path
 from skyspark.sources import catalogs as cat
@@ -271,3 +272,56 @@ def partition_by_sky(spark: SparkSession, data_dir: str, n: int = 64) -> DataFra
 def partition_profile(spark: SparkSession, data_dir: str, n: int = 64) -> DataFrame:
     """Rows, cell range and distinct order-5 cells in each partition of the sky partitioning."""
     return layout.partition_profile(layout.partition_by_sky(indexed_deep(spark, data_dir), n, 5, ORDER), "c5")
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) --------------------
+
+_D, _DL = hsql.indexed_sources("deep_sources", "obj_id", name="d")
+_I, _IL = hsql.indexed_sources("ir_sources", "src_id", name="i")
+_WS = r"'^[\s\pZ]+|[\s\pZ]+$'"
+
+INDEX_DEEP_SOURCES_SQL = f"WITH {_D} SELECT obj_id, phi, theta, pix FROM {_DL}"
+INDEX_IR_SOURCES_SQL = f"WITH {_I} SELECT src_id, phi, theta, pix FROM {_IL}"
+COARSEN_CELLS_SQL = f"WITH {_D} SELECT obj_id, pix, pix >> 10 AS cell FROM {_DL}"
+SPLIT_CELLS_SQL = f"WITH {_D} SELECT obj_id, pix >> 2 AS parent, CAST(pix & 3 AS TINYINT) AS quadrant FROM {_DL}"
+CELL_PATHS_SQL = f"""WITH {_D} SELECT obj_id, pix, pix >> 30 AS c0, pix >> 20 AS c5, pix >> 10 AS c10,
+    CAST(pix >> 30 AS VARCHAR) || '/' || CAST(pix >> 20 AS VARCHAR) || '/' || CAST(pix >> 10 AS VARCHAR) AS path
+    FROM {_DL}"""
+SELECT_CELL_SQL = f"""WITH {_D} SELECT obj_id, ra, dec, pix FROM {_DL}
+    WHERE pix >> 14 = {hp.pix_of_point(REGION_RA, REGION_DEC, 8)}"""
+ONE_PER_CELL_SQL = f"""WITH {_D} SELECT pix >> 6 AS cell, min(obj_id) AS obj_id, arg_min(ra, obj_id) AS ra,
+    arg_min(dec, obj_id) AS dec, count(*) AS n_sources FROM {_DL} GROUP BY 1"""
+COUNT_CELLS_SQL = f"""WITH {_D} SELECT CAST(k AS INTEGER) AS cell_order, count(DISTINCT pix >> (2 * (15 - k))) AS n_cells
+    FROM {_DL}, range(0, 16) AS t(k) GROUP BY k"""
+DENSE_CELLS_SQL = f"""WITH {_D} SELECT pix >> 6 AS cell, count(*) AS n_sources, list_sort(list(obj_id)) AS obj_ids
+    FROM {_DL} GROUP BY 1 HAVING count(*) > 3"""
+TOP_DENSE_CELLS_SQL = f"""WITH {_D}, c AS (SELECT pix >> 10 AS cell, count(*) AS n_sources FROM {_DL} GROUP BY 1)
+    SELECT CAST(row_number() OVER (ORDER BY n_sources DESC, cell) AS INTEGER) AS rank, cell, n_sources
+    FROM c ORDER BY n_sources DESC, cell LIMIT 20"""
+CELL_DENSITY_MAP_SQL = f"""WITH {_D}, {_I},
+    a AS (SELECT pix >> 14 AS cell, count(*) AS n_deep FROM {_DL} GROUP BY 1),
+    b AS (SELECT pix >> 14 AS cell, count(*) AS n_ir FROM {_IL} GROUP BY 1)
+    SELECT coalesce(a.cell, b.cell) AS cell, coalesce(n_deep, 0) AS n_deep, coalesce(n_ir, 0) AS n_ir,
+    coalesce(n_deep, 0) / (41252.96124941928 / (12 * 65536)) AS deep_per_sq_deg
+    FROM a FULL OUTER JOIN b ON a.cell = b.cell"""
+SORT_BY_CELL_SQL = f"WITH {_I} SELECT src_id, pix, phi, theta FROM {_IL} ORDER BY pix, src_id"
+PREVIEW_SQL = f"WITH {_D} SELECT obj_id, pix, phi, theta FROM {_DL} ORDER BY pix, obj_id LIMIT 5"
+DEEP_FIELD_SUMMARY_SQL = f"""WITH d AS (
+      SELECT DISTINCT obj_id, field_id, upper(regexp_replace(obj_type, {_WS}, '', 'g')) AS t, mag_r, obs_time
+      FROM deep_sources),
+    g AS (SELECT field_id, count(*) AS n_objects, count(*) FILTER (WHERE t = 'STAR') AS n_star,
+      count(*) FILTER (WHERE t = 'GALAXY') AS n_galaxy, count(*) FILTER (WHERE t = 'QSO') AS n_qso,
+      avg(mag_r) AS mean_mag_r, min(obs_time) AS first_obs, max(obs_time) AS last_obs FROM d GROUP BY field_id)
+    SELECT g.field_id, f.field_name, n_objects, n_star, n_galaxy, n_qso, mean_mag_r, first_obs, last_obs
+    FROM g LEFT JOIN sky_fields f ON f.field_id = g.field_id"""
+OCCUPIED_CHILDREN_SQL = f"""WITH {_D} SELECT pix >> 2 AS parent,
+    list_sort(list(DISTINCT CAST(pix & 3 AS TINYINT))) AS quadrants FROM {_DL} GROUP BY 1"""
+CHILD_HISTOGRAM_SQL = f"""WITH {_D} SELECT pix >> 2 AS parent,
+    [count(*) FILTER (WHERE pix & 3 = 0), count(*) FILTER (WHERE pix & 3 = 1),
+     count(*) FILTER (WHERE pix & 3 = 2), count(*) FILTER (WHERE pix & 3 = 3)] AS counts,
+    list_sort(list(obj_id)) AS ids FROM {_DL} GROUP BY 1"""
+CLASSIFY_CELLS_SQL = f"""WITH {_D} SELECT pix >> 2 AS parent, CAST(count(DISTINCT pix & 3) AS INTEGER) AS n_children,
+    count(DISTINCT pix & 3) = 4 AS full, count(*) AS n_sources FROM {_DL} GROUP BY 1"""
+SPLIT_ROWS_BY_COVERAGE_SQL = f"""WITH {_D}, p AS (SELECT pix >> 2 AS parent, count(DISTINCT pix & 3) = 4 AS full
+      FROM {_DL} GROUP BY 1)
+    SELECT obj_id, ra, dec, s.pix >> 2 AS parent, p.full AS in_full_parent FROM {_DL} s JOIN p ON p.parent = s.pix >> 2"""

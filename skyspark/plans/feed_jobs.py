@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyspark.functions import healpix as hp
+from skyspark.functions import healpix_sql as hsql
 from skyspark.operators import detections as det
 from skyspark.operators import updates as upd
 from skyspark.operators.match import LEGACY_RADIUS
@@ -79,3 +80,45 @@ def exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return det.exposure_summary(
         distinct_detections(spark, data_dir), cat.deep_positions(spark, data_dir), LEGACY_RADIUS
     )
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) --------------------
+
+_WS = r"'^[\s\pZ]+|[\s\pZ]+$'"
+_MERGED = f"""base AS (SELECT DISTINCT obj_id, {hsql.RA_WRAPPED} AS ra, dec, mag_r, obj_type FROM deep_sources
+      WHERE {hsql.USABLE}),
+    up AS (SELECT *, upper(regexp_replace(op, {_WS}, '', 'g')) AS opn FROM deep_updates),
+    valid AS (SELECT * FROM up WHERE opn = 'DELETE' OR (opn = 'UPSERT' AND {hsql.USABLE})),
+    win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY obj_id ORDER BY updated_at DESC, update_id DESC) AS rn
+            FROM valid) WHERE rn = 1),
+    merged AS (
+      SELECT coalesce(b.obj_id, w.obj_id) AS obj_id,
+        CASE WHEN w.opn = 'UPSERT' THEN (((w.ra % 360.0) + 360.0) % 360.0) ELSE b.ra END AS ra,
+        CASE WHEN w.opn = 'UPSERT' THEN w.dec ELSE b.dec END AS dec,
+        CASE WHEN w.opn = 'UPSERT' THEN w.mag_r ELSE b.mag_r END AS mag_r,
+        nullif(upper(regexp_replace(CASE WHEN w.opn = 'UPSERT' THEN w.obj_type ELSE b.obj_type END, {_WS}, '', 'g')), '') AS obj_type,
+        CASE WHEN w.opn = 'UPSERT' THEN w.release END AS release,
+        CASE WHEN w.opn = 'UPSERT' THEN w.updated_at END AS updated_at
+      FROM base b FULL OUTER JOIN win w ON b.obj_id = w.obj_id
+      WHERE (w.obj_id IS NULL) OR w.opn = 'UPSERT')"""
+
+APPLY_CATALOG_UPDATES_SQL = f"WITH {_MERGED} SELECT obj_id, ra, dec, mag_r, obj_type, release, updated_at FROM merged"
+CATALOG_CHANGE_LOG_SQL = f"""WITH up AS (SELECT *, upper(regexp_replace(op, {_WS}, '', 'g')) AS opn FROM deep_updates)
+    SELECT release, count(*) FILTER (WHERE opn = 'UPSERT' AND {hsql.USABLE}) AS n_upserts,
+    count(*) FILTER (WHERE opn = 'DELETE') AS n_deletes,
+    count(*) FILTER (WHERE NOT (opn = 'DELETE' OR (opn = 'UPSERT' AND coalesce({hsql.USABLE}, false)))) AS n_rejected,
+    count(DISTINCT obj_id) AS n_objects FROM up GROUP BY release"""
+_FIRST = """firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY det_id ORDER BY arrival_time) AS rn
+      FROM detections) WHERE rn = 1)"""
+STREAM_DEDUPE_DETECTIONS_SQL = f"""WITH {_FIRST}
+    SELECT det_id, exposure_id, ra, dec, flux, flux_err, band, event_time, arrival_time FROM firsts"""
+LATE_DETECTIONS_SQL = f"""WITH {_FIRST}, d AS (SELECT det_id, exposure_id, event_time, arrival_time,
+      (epoch_us(arrival_time) - epoch_us(event_time)) / 1e6 AS delay_s FROM firsts)
+    SELECT * FROM d WHERE delay_s > 3600"""
+_M, _ML = hsql.cell_ctes("mp", 15, "new_pix", "m")
+_B, _BL = hsql.cell_ctes("bp", 15, "old_pix", "b")
+MOVED_SOURCES_SQL = f"""WITH {_MERGED},
+    mp AS (SELECT obj_id, radians(ra) AS phi, radians(90 - dec) AS theta FROM merged), {_M},
+    bp AS (SELECT obj_id, radians(ra) AS phi, radians(90 - dec) AS theta FROM base), {_B}
+    SELECT coalesce(b.obj_id, m.obj_id) AS obj_id, b.old_pix, m.new_pix FROM {_BL} b FULL OUTER JOIN {_ML} m
+    ON b.obj_id = m.obj_id WHERE b.old_pix IS DISTINCT FROM m.new_pix"""

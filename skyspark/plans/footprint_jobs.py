@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyspark.functions import healpix_sql as hsql
 from skyspark.operators import footprint as fpm
 from skyspark.plans.catalog_jobs import ORDER, indexed_deep, indexed_ir
 from skyspark.session import scratch_path
@@ -84,9 +85,13 @@ def footprint_from_indexed_lines(spark: SparkSession, data_dir: str) -> DataFram
     return writers.read_partitioned(spark, root, "cell_order").select("cell_order", "pix", "n_sources")
 
 
-def footprint_level_report(fp: DataFrame) -> DataFrame:
-    """Sources emitted per level of a footprint: ``cell_order, n_cells, n_sources``."""
-    return fpm.level_totals(fp)
+def indexed_lines_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order of the indexed-text footprint: cells emitted and the sources they hold.
+
+    The per-level report of the end-to-end footprint program, read from the
+    folders it writes.
+    """
+    return fpm.level_totals(footprint_from_indexed_lines(spark, data_dir))
 
 
 def footprint_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +114,51 @@ def footprint_area(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, leaves in (("deep", deep), ("ir", ir), ("both", both))
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) --------------------
+
+
+def _footprint_sql(leaves_sql: str, count: str) -> str:
+    """CTEs ``lv`` (leaf, n), ``fc`` (full cells) and ``fp`` (the footprint) over leaves."""
+    return f"""lv AS ({leaves_sql}),
+    anc AS (SELECT k AS cell_order, leaf >> (2 * ({LEAF_ORDER} - k)) AS pix, n FROM lv, range({MIN_ORDER}, {LEAF_ORDER + 1}) AS t(k)),
+    fc AS (SELECT cell_order, pix, count(*) AS occ, CAST(sum(n) AS BIGINT) AS n FROM anc GROUP BY 1, 2
+           HAVING count(*) = CAST(pow(4, {LEAF_ORDER} - cell_order) AS BIGINT)),
+    fp AS (SELECT CAST(cell_order AS INTEGER) AS cell_order, pix, n AS {count} FROM fc f
+           WHERE f.cell_order = {MIN_ORDER}
+              OR NOT EXISTS (SELECT 1 FROM fc p WHERE p.cell_order = f.cell_order - 1 AND p.pix = f.pix >> 2))"""
+
+
+_D, _DL = hsql.indexed_sources("deep_sources", "obj_id", name="d")
+_I, _IL = hsql.indexed_sources("ir_sources", "src_id", name="i")
+_DEEP_FP = _footprint_sql(f"SELECT pix >> 10 AS leaf, count(*) AS n FROM {_DL} GROUP BY 1", "n_sources")
+
+FOOTPRINT_SQL = f"WITH {_D}, {_DEEP_FP} SELECT cell_order, pix, n_sources FROM fp"
+LEVEL_TOTALS_SQL = f"""WITH {_D}, {_DEEP_FP}
+    SELECT cell_order, count(*) AS n_cells, CAST(sum(n_sources) AS BIGINT) AS n_sources FROM fp GROUP BY 1"""
+ASSIGN_FOOTPRINT_LEVEL_SQL = f"""WITH {_D}, {_DEEP_FP}
+    SELECT s.obj_id, s.ra, s.dec, fp.cell_order, fp.pix AS cell FROM {_DL} s
+    JOIN fp ON fp.pix = (s.pix >> 10) >> (2 * ({LEAF_ORDER} - fp.cell_order))"""
+FOOTPRINT_MEMBERS_SQL = f"""WITH {_D}, {_DEEP_FP}
+    SELECT fp.cell_order, fp.pix, count(*) AS n_sources, list_sort(list(s.obj_id)) AS ids FROM {_DL} s
+    JOIN fp ON fp.pix = (s.pix >> 10) >> (2 * ({LEAF_ORDER} - fp.cell_order)) GROUP BY 1, 2"""
+FOOTPRINT_GROUPED_SQL = f"""WITH {_D}, {_DEEP_FP},
+    ch AS (SELECT CAST(cell_order - 1 AS INTEGER) AS parent_order, pix >> 2 AS parent, pix & 3 AS q,
+           CASE WHEN cell_order = {LEAF_ORDER} THEN n ELSE 1 END AS v, n FROM fc WHERE cell_order > {MIN_ORDER}),
+    g AS (SELECT parent_order, parent,
+          [CAST(sum(CASE WHEN q = 0 THEN v ELSE 0 END) AS BIGINT), CAST(sum(CASE WHEN q = 1 THEN v ELSE 0 END) AS BIGINT),
+           CAST(sum(CASE WHEN q = 2 THEN v ELSE 0 END) AS BIGINT), CAST(sum(CASE WHEN q = 3 THEN v ELSE 0 END) AS BIGINT)] AS counts,
+          CAST(sum(n) AS BIGINT) AS n_sources, count(*) AS k FROM ch GROUP BY 1, 2)
+    SELECT parent_order, parent, counts, n_sources, k = 4 AS full FROM g WHERE k < 4 OR parent_order = {MIN_ORDER}"""
+FOOTPRINT_AREA_SQL = f"""WITH {_D}, {_I},
+    a AS (SELECT DISTINCT pix >> 10 AS leaf FROM {_DL}), b AS (SELECT DISTINCT pix >> 10 AS leaf FROM {_IL}),
+    c AS (SELECT 'deep' AS catalog, count(*) AS n_cells FROM a UNION ALL SELECT 'ir', count(*) FROM b
+          UNION ALL SELECT 'both', count(*) FROM a JOIN b USING (leaf))
+    SELECT catalog, n_cells, n_cells * 41252.96124941928 / (12 * 1048576) AS area_sq_deg FROM c"""
+FOOTPRINT_OVERLAP_SQL = f"""WITH {_D}, {_I}, {_footprint_sql(
+    f"SELECT DISTINCT a.leaf, 1 AS n FROM (SELECT pix >> 10 AS leaf FROM {_DL}) a JOIN (SELECT pix >> 10 AS leaf FROM {_IL}) b ON a.leaf = b.leaf",
+    "n_leaves")} SELECT cell_order, pix FROM fp"""
+FOOTPRINT_DIFFERENCE_SQL = f"""WITH {_D}, {_I}, {_footprint_sql(
+    f"SELECT DISTINCT pix >> 10 AS leaf, 1 AS n FROM {_DL} WHERE pix >> 10 NOT IN (SELECT pix >> 10 FROM {_IL})",
+    "n_leaves")} SELECT cell_order, pix, n_leaves FROM fp"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyspark.functions import healpix as hp
+from skyspark.functions import healpix_sql as hsql
 from skyspark.plans.catalog_jobs import ORDER, indexed_ir
 from skyspark.session import scratch_path
 from skyspark.sources import catalogs as cat
@@ -110,3 +111,9 @@ def clean_ir_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated near-infrared catalogue table; unusable positions quarantined."""
     clean, bad = cat.clean_ir(cat.read_table(spark, data_dir, "ir_sources"))
     return _persist(spark, "clean_ir_catalog", clean, bad)
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) --------------------
+
+CLEAN_IR_CATALOG_SQL = f"""SELECT DISTINCT src_id, designation, {hsql.RA_WRAPPED} AS ra, dec, j_mag, h_mag, k_mag, ph_qual,
+    obs_time FROM ir_sources WHERE {hsql.USABLE}"""

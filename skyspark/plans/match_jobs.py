@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyspark.functions import healpix as hp
+from skyspark.functions import healpix_sql as hsql
 from skyspark.operators import groups
 from skyspark.operators import match as m
 from skyspark.plans.catalog_jobs import ORDER, indexed_deep, indexed_ir
@@ -250,3 +251,67 @@ def field_cone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(ir, "field_id", "left")
         .fillna(0, ["n_deep", "n_ir"])
     )
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) --------------------
+
+_D, _DL = hsql.indexed_sources("deep_sources", "obj_id", name="d")
+_I, _IL = hsql.indexed_sources("ir_sources", "src_id", name="i")
+_LEGACY = "sqrt(pow((i.phi - d.phi) * cos(radians((i.theta + d.theta) / 2)), 2) + pow(i.theta - d.theta, 2))"
+
+
+def _haversine(ra1: str, dec1: str, ra2: str, dec2: str) -> str:
+    return (
+        f"2 * asin(sqrt(least(1.0, pow(sin((radians({dec2}) - radians({dec1})) / 2), 2) + cos(radians({dec1})) * "
+        f"cos(radians({dec2})) * pow(sin(radians({ra2} - {ra1}) / 2), 2))))"
+    )
+
+
+# The radius is 0.00199 degrees of arc, so a Dec band of 0.002 degrees holds every candidate.
+_EXACT = f"""ip AS ({hsql.usable_sources('ir_sources', 'src_id')}),
+    dp AS ({hsql.usable_sources('deep_sources', 'obj_id')}),
+    ex AS (SELECT ip.src_id, dp.obj_id, {_haversine('ip.ra', 'ip.dec', 'dp.ra', 'dp.dec')} AS sep,
+           ip.ra AS ir_ra, ip.dec AS ir_dec, dp.ra AS deep_ra, dp.dec AS deep_dec
+           FROM ip JOIN dp ON dp.dec BETWEEN ip.dec - 0.002 AND ip.dec + 0.002),
+    pairs AS (SELECT * FROM ex WHERE sep < {RADIUS})"""
+
+CANDIDATE_PAIRS_SQL = f"WITH {_D}, {_I} SELECT i.src_id, d.obj_id, i.pix FROM {_IL} i JOIN {_DL} d ON i.pix = d.pix"
+MATCH_SAME_CELL_SQL = f"""WITH {_D}, {_I} SELECT * FROM (SELECT i.src_id, d.obj_id, i.pix, {_LEGACY} AS sep
+    FROM {_IL} i JOIN {_DL} d ON i.pix = d.pix) WHERE sep < {RADIUS}"""
+WRITE_MATCHES_SQL = f"""WITH {_D}, {_I} SELECT * FROM (SELECT i.src_id, d.obj_id, i.pix, {_LEGACY} AS sep,
+    i.phi AS phi_left, i.theta AS theta_left, d.phi AS phi_right, d.theta AS theta_right
+    FROM {_IL} i JOIN {_DL} d ON i.pix = d.pix) WHERE sep < {RADIUS}"""
+MATCH_REPORT_SQL = f"""WITH {_D}, {_I},
+    r AS (SELECT i.src_id, i.pix, list_sort(list({_LEGACY}) FILTER (WHERE d.obj_id IS NOT NULL)) AS seps
+          FROM {_IL} i LEFT JOIN {_DL} d ON i.pix = d.pix GROUP BY i.src_id, i.pix)
+    SELECT src_id, pix, CAST(len(coalesce(seps, [])) AS BIGINT) AS n_candidates, coalesce(seps, []) AS seps FROM r"""
+MATCH_EXACT_SQL = f"WITH {_EXACT} SELECT src_id, obj_id, sep, ir_ra, ir_dec, deep_ra, deep_dec FROM pairs"
+MATCH_NEAREST_SQL = f"""WITH {_EXACT},
+    ranked AS (SELECT src_id, obj_id, sep, row_number() OVER (PARTITION BY src_id ORDER BY sep, obj_id) AS rn,
+               count(*) OVER (PARTITION BY src_id) AS n_within FROM pairs)
+    SELECT src_id, obj_id, sep, n_within FROM ranked WHERE rn = 1"""
+UNMATCHED_SOURCES_SQL = f"""WITH {_EXACT} SELECT src_id, ra, dec FROM ip
+    WHERE src_id NOT IN (SELECT src_id FROM pairs)"""
+MATCH_MULTIPLICITY_SQL = f"""WITH {_EXACT},
+    k AS (SELECT ip.src_id, count(pairs.obj_id) AS k FROM ip LEFT JOIN pairs ON pairs.src_id = ip.src_id GROUP BY ip.src_id)
+    SELECT k AS n_counterparts, count(*) AS n_sources FROM k GROUP BY k"""
+SELF_MATCH_IR_SQL = f"""WITH a AS ({hsql.usable_sources('ir_sources', 'src_id')}),
+    p AS (SELECT x.src_id AS src_id_a, y.src_id AS src_id_b, {_haversine('x.ra', 'x.dec', 'y.ra', 'y.dec')} AS sep
+          FROM a x JOIN a y ON y.dec BETWEEN x.dec - 0.002 AND x.dec + 0.002 AND x.src_id < y.src_id)
+    SELECT src_id_a, src_id_b, sep FROM p WHERE sep < {RADIUS}"""
+FIELD_CONE_COUNTS_SQL = f"""WITH ip AS ({hsql.usable_sources('ir_sources', 'src_id')}),
+    dp AS ({hsql.usable_sources('deep_sources', 'obj_id')}),
+    nd AS (SELECT f.field_id, count(DISTINCT dp.obj_id) AS n FROM sky_fields f JOIN dp
+           ON dp.dec BETWEEN f.dec_center - f.radius_deg - 1e-6 AND f.dec_center + f.radius_deg + 1e-6
+           AND {_haversine('f.ra_center', 'f.dec_center', 'dp.ra', 'dp.dec')} <= radians(f.radius_deg) GROUP BY 1),
+    ni AS (SELECT f.field_id, count(DISTINCT ip.src_id) AS n FROM sky_fields f JOIN ip
+           ON ip.dec BETWEEN f.dec_center - f.radius_deg - 1e-6 AND f.dec_center + f.radius_deg + 1e-6
+           AND {_haversine('f.ra_center', 'f.dec_center', 'ip.ra', 'ip.dec')} <= radians(f.radius_deg) GROUP BY 1)
+    SELECT f.field_id, coalesce(nd.n, 0) AS n_deep, coalesce(ni.n, 0) AS n_ir FROM sky_fields f
+    LEFT JOIN nd ON nd.field_id = f.field_id LEFT JOIN ni ON ni.field_id = f.field_id"""
+MATCH_SUMMARY_SQL = f"""WITH {_D}, {_I}, {_EXACT},
+    sc AS (SELECT {_LEGACY} AS sep FROM {_IL} i JOIN {_DL} d ON i.pix = d.pix)
+    SELECT (SELECT count(*) FROM ir_sources) AS n_left_rows, (SELECT count(*) FROM deep_sources) AS n_right_rows,
+    (SELECT count(*) FROM ip) AS n_left, (SELECT count(*) FROM dp) AS n_right,
+    (SELECT count(*) FROM sc) AS n_candidates, (SELECT count(*) FROM sc WHERE sep < {RADIUS}) AS n_same_cell,
+    (SELECT count(*) FROM pairs) AS n_exact"""
