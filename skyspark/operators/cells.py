@@ -92,15 +92,15 @@ def cell_counts(df: DataFrame, cell_order: int, order: int = 15, pix: str = "pix
 def dense_cells(df: DataFrame, cell_order: int, more_than: int, id_col: str, order: int = 15, pix: str = "pix") -> DataFrame:
     """Cells with more than ``more_than`` sources, with their member ids ascending.
 
-    Counting first keeps member lists out of the shuffle for the many sparse
-    cells; only members of dense cells are gathered.
+    One aggregation: the shuffle carries only (cell, id) pairs, and the input
+    is scanned and de-duplicated once.
     """
-    with_cell = df.withColumn("cell", hp.ancestor(pix, order, cell_order))
-    dense = cell_counts(df, cell_order, order, pix).where(F.col("n_sources") > more_than)
-    members = with_cell.join(dense.select("cell"), "cell", "left_semi")
-    return members.groupBy("cell").agg(
-        F.count(F.lit(1)).alias("n_sources"),
-        F.sort_array(F.collect_list(F.col(id_col))).alias("obj_ids"),
+    cell = hp.ancestor(pix, order, cell_order)
+    return (
+        df.groupBy(cell.alias("cell"))
+        .agg(F.count(F.lit(1)).alias("n_sources"), F.collect_list(F.col(id_col)).alias("ids"))
+        .where(F.col("n_sources") > more_than)
+        .select("cell", "n_sources", F.sort_array("ids").alias("obj_ids"))
     )
 
 
@@ -155,20 +155,31 @@ def classify_cells(df: DataFrame, parent_order: int, order: int = 15, pix: str =
     )
 
 
+def label_rows_by_coverage(df: DataFrame, parent_order: int, order: int = 15, pix: str = "pix") -> DataFrame:
+    """Each source row with ``parent`` and ``in_full_parent`` (all four quadrants occupied).
+
+    The occupied-quadrant mask is a window aggregate over the parent: one
+    scan and one shuffle by parent, with no join back to a per-parent table.
+    """
+    with_parent = df.withColumns(
+        {
+            "parent": hp.ancestor(pix, order, parent_order),
+            "__bit": F.call_function("shiftleft", F.lit(1), hp.quadrant(pix, order, parent_order).cast("int")),
+        }
+    )
+    mask = F.bit_or("__bit").over(Window.partitionBy("parent"))
+    return with_parent.withColumn("in_full_parent", mask == 15).drop("__bit")
+
+
 def split_rows_by_coverage(
     df: DataFrame, parent_order: int, order: int = 15, pix: str = "pix"
 ) -> tuple[DataFrame, DataFrame]:
-    """Source rows under full parents, and the rest, each with ``parent``.
-
-    The per-parent verdict is an aggregate far smaller than the rows; the rows
-    meet it in one equi-join on ``parent`` (adaptive execution splits a crowded
-    parent across tasks).
-    """
-    parents = classify_cells(df, parent_order, order, pix).select("parent", "full")
-    rows = df.withColumn("parent", hp.ancestor(pix, order, parent_order)).join(parents, "parent")
-    full = rows.where(F.col("full")).drop("full")
-    partial = rows.where(~F.col("full")).drop("full")
-    return full, partial
+    """Source rows under full parents, and the rest, each with ``parent``."""
+    rows = label_rows_by_coverage(df, parent_order, order, pix)
+    return (
+        rows.where(F.col("in_full_parent")).drop("in_full_parent"),
+        rows.where(~F.col("in_full_parent")).drop("in_full_parent"),
+    )
 
 
 def density_map(

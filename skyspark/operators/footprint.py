@@ -16,7 +16,7 @@ of sources, and partial aggregation collapses the coarse orders map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyspark.functions import healpix as hp
@@ -58,16 +58,16 @@ def full_cells(leaves: DataFrame, leaf_order: int, min_order: int = 0, count: st
 def footprint_from_leaves(leaves: DataFrame, leaf_order: int, min_order: int = 0, count: str = "n_sources") -> DataFrame:
     """Footprint of distinct ``leaf`` rows: ``cell_order, pix, <count>``.
 
-    A full cell belongs to the footprint when it is at ``min_order`` or its
-    parent is not full; an anti-join against the full cells shifted one order
-    up decides that.
+    A parent is full exactly when its four children are, so a full cell
+    belongs to the footprint when it is at ``min_order`` or fewer than four
+    full cells share its parent. A count over the sibling group (a window
+    partitioned by the parent) decides that in one shuffle of the full cells,
+    with no self-join that would compute them twice.
     """
     full = full_cells(leaves, leaf_order, min_order, count)
-    parents = full.select((F.col("cell_order") + 1).alias("child_order"), F.col("pix").alias("full_parent"))
-    cells = full.withColumn("parent_pix", F.shiftright("pix", 2)).join(
-        parents,
-        (F.col("cell_order") == F.col("child_order")) & (F.col("parent_pix") == F.col("full_parent")),
-        "left_anti",
+    siblings = Window.partitionBy("cell_order", F.shiftright("pix", 2))
+    cells = full.withColumn("full_siblings", F.count(F.lit(1)).over(siblings)).where(
+        (F.col("cell_order") == min_order) | (F.col("full_siblings") < 4)
     )
     return cells.select(F.col("cell_order").cast("int").alias("cell_order"), "pix", F.col(count))
 

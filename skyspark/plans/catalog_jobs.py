@@ -216,19 +216,17 @@ def classify_cells(spark: SparkSession, data_dir: str, parent_order: int = 14) -
 def split_rows_by_coverage(spark: SparkSession, data_dir: str, parent_order: int = 14) -> DataFrame:
     """Optical rows split by whether their order-14 parent is full.
 
-    The two sets are written as two tables (``full`` and ``partial``); the
-    result is both read back, labelled by ``in_full_parent``.
+    One pass writes the two row sets as two folders of one table
+    (``in_full_parent=true`` and ``in_full_parent=false``); the result is both
+    read back.
     """
-    full, partial = cells.split_rows_by_coverage(indexed_deep(spark, data_dir), parent_order, ORDER)
-    root = scratch_path(spark, "split_rows_by_coverage")
     cols = ["obj_id", "ra", "dec", "parent"]
-    writers.write_table(full.select(*cols), f"{root}/full")
-    writers.write_table(partial.select(*cols), f"{root}/partial")
-    return (
-        spark.read.parquet(f"{root}/full")
-        .withColumn("in_full_parent", F.lit(True))
-        .unionByName(spark.read.parquet(f"{root}/partial").withColumn("in_full_parent", F.lit(False)))
+    both = cells.label_rows_by_coverage(indexed_deep(spark, data_dir), parent_order, ORDER).select(
+        *cols, "in_full_parent"
     )
+    root = scratch_path(spark, "split_rows_by_coverage")
+    writers.write_partitioned(both, root, "in_full_parent")
+    return writers.read_partitioned(spark, root, "in_full_parent", cast="boolean").select(*cols, "in_full_parent")
 
 
 def write_sky_tree(spark: SparkSession, data_dir: str) -> DataFrame:
