@@ -127,23 +127,39 @@ def match_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: input rows, usable sources, same-cell candidates and matches of both modes."""
-    ir_raw = cat.read_table(spark, data_dir, "ir_sources")
-    deep_raw = cat.read_table(spark, data_dir, "deep_sources")
-    counts = [
-        ("n_left_rows", ir_raw.select(F.lit(1).alias("x"))),
-        ("n_right_rows", deep_raw.select(F.lit(1).alias("x"))),
-        ("n_left", cat.ir_positions(spark, data_dir).select(F.lit(1).alias("x"))),
-        ("n_right", cat.deep_positions(spark, data_dir).select(F.lit(1).alias("x"))),
-        ("n_candidates", candidate_pairs(spark, data_dir).select(F.lit(1).alias("x"))),
-        ("n_same_cell", match_same_cell(spark, data_dir).select(F.lit(1).alias("x"))),
-        ("n_exact", exact_matches(spark, data_dir).select(F.lit(1).alias("x"))),
-    ]
-    tallies = None
-    for name, df in counts:
-        t = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("k"), "n")
-        tallies = t if tallies is None else tallies.unionByName(t)
-    names = [c[0] for c in counts]
+    """One row: input rows, usable sources, same-cell candidates and matches of both modes.
+
+    Each input is read once for its row count and its distinct usable ids;
+    one same-cell join yields both the candidate and the legacy match count,
+    and the exact grid join the third. The one-row tallies are stacked and
+    pivoted into a single row.
+    """
+    def input_counts(table: str, id_col: str, rows: str, usable: str) -> DataFrame:
+        raw = cat.read_table(spark, data_dir, table)
+        agg = raw.agg(
+            F.count(F.lit(1)).alias(rows),
+            F.count_distinct(F.when(cat.is_usable("ra", "dec"), F.col(id_col))).alias(usable),
+        )
+        return agg.select(F.explode(F.array(
+            F.struct(F.lit(rows).alias("k"), F.col(rows).alias("n")),
+            F.struct(F.lit(usable).alias("k"), F.col(usable).alias("n")),
+        )).alias("t")).select("t.*")
+
+    pairs = _legacy(m.same_cell_pairs(_left(spark, data_dir), _right(spark, data_dir)))
+    same = pairs.agg(
+        F.count(F.lit(1)).alias("c"), F.count_if(F.col("sep") < F.lit(RADIUS)).alias("s")
+    ).select(F.explode(F.array(
+        F.struct(F.lit("n_candidates").alias("k"), F.col("c").alias("n")),
+        F.struct(F.lit("n_same_cell").alias("k"), F.col("s").alias("n")),
+    )).alias("t")).select("t.*")
+    exact = exact_matches(spark, data_dir).agg(F.count(F.lit(1)).alias("n")).select(F.lit("n_exact").alias("k"), "n")
+    tallies = (
+        input_counts("ir_sources", "src_id", "n_left_rows", "n_left")
+        .unionByName(input_counts("deep_sources", "obj_id", "n_right_rows", "n_right"))
+        .unionByName(same)
+        .unionByName(exact)
+    )
+    names = ["n_left_rows", "n_right_rows", "n_left", "n_right", "n_candidates", "n_same_cell", "n_exact"]
     return tallies.groupBy().pivot("k", names).agg(F.first("n")).select(*names)
 
 

@@ -26,6 +26,9 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     for k, v in BASE_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    # Listing a partitioned folder tree runs as a Spark job; on one machine a
+    # task per folder costs more than the listing itself.
+    builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "32")
     builder = builder.config("spark.driver.memory", "8g")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -12,6 +12,14 @@ from pyspark.sql import functions as F
 from skyspark.functions import healpix as hp
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))
+
+
 def indexed_text_lines(df: DataFrame, pix: str = "pix", phi: str = "phi", theta: str = "theta") -> DataFrame:
     """``(pix,phi,theta)`` text, one ``line`` per row.
 
@@ -73,16 +81,23 @@ def read_sky_tree(spark: SparkSession, root: str, orders: tuple[int, int] = (0,
 def read_sky_region(
     spark: SparkSession, root: str, cell: int, cell_order: int, orders: tuple[int, int] = (0, 5)
 ) -> DataFrame:
-    """Rows of one region at the tree's second order; only its folder is listed and read.
+    """Rows of one region at the tree's second order, reading only that region's folder.
 
-    The region's first-level folder follows from its id, so both predicates
-    are partition filters and Spark prunes every other folder.
+    The region's folder path follows from its id, so it is read directly
+    (with ``basePath`` keeping the layout columns); no other folder of the
+    tree is listed or opened.
     """
     a, b = orders
     if cell_order != b:
         raise ValueError(f"the tree is keyed by order {b}")
     top = cell >> (2 * (b - a))
-    df = spark.read.parquet(root).where((F.col(f"c{a}") == top) & (F.col(f"c{b}") == cell))
+    folder = f"{root.rstrip('/')}/c{a}={top}/c{b}={cell}"
+    if not path_exists(spark, folder):
+        schema = spark.read.parquet(root).schema
+        return spark.createDataFrame([], schema).withColumns(
+            {f"c{a}": F.col(f"c{a}").cast("long"), f"c{b}": F.col(f"c{b}").cast("long")}
+        )
+    df = spark.read.option("basePath", root).parquet(folder)
     return df.withColumns({f"c{a}": F.col(f"c{a}").cast("long"), f"c{b}": F.col(f"c{b}").cast("long")})
 
 

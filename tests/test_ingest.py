@@ -129,8 +129,8 @@ def test_sky_tree_round_trip_and_pruning(spark, odd, tmp_dir):
     assert 0 < len([d for d in os.listdir(root) if d.startswith("c0=")]) <= 12
     cell = back.first().c1
     region = writers.read_sky_region(spark, root, cell, 1, (0, 1))
-    plan = region._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(c0" in plan
+    files = region.inputFiles()
+    assert files and all(f"/c0={cell >> 2}/c1={cell}/" in f for f in files)
     assert region.count() == src.where(F.shiftright("pix", 28) == cell).count()
     writers.write_sky_tree(first, root, (0, 1), mode="overwrite")
     assert writers.read_sky_tree(spark, root, (0, 1)).count() == first.count()
