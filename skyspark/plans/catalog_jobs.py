@@ -185,16 +185,16 @@ def approx_density_quantiles(spark: SparkSession, data_dir: str, cell_order: int
 
 
 def approx_cells_per_field(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per field: estimated distinct order-15 cells and exact distinct objects."""
-    rows = cat.indexed(
-        cat.read_table(spark, data_dir, "deep_sources")
-        .select("obj_id", "field_id", "ra", "dec")
-        .where(cat.usable_position()),
-        ORDER,
-    )
+    """Per field: estimated distinct order-15 cells and exact distinct objects.
+
+    Repeated rows of an object are copies with one cell, so de-duplicating by
+    object first leaves the cell estimate unchanged and turns the exact
+    distinct count into a plain count.
+    """
+    rows = cat.indexed(cat.deep_positions(spark, data_dir, extra=("field_id",)), ORDER)
     return rows.groupBy("field_id").agg(
         F.approx_count_distinct("pix", rsd).cast("double").alias("n_cells_est"),
-        F.count_distinct("obj_id").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_rows"),
     )
 
 
