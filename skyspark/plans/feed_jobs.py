@@ -122,3 +122,51 @@ MOVED_SOURCES_SQL = f"""WITH {_MERGED},
     bp AS (SELECT obj_id, radians(ra) AS phi, radians(90 - dec) AS theta FROM base), {_B}
     SELECT coalesce(b.obj_id, m.obj_id) AS obj_id, b.old_pix, m.new_pix FROM {_BL} b FULL OUTER JOIN {_ML} m
     ON b.obj_id = m.obj_id WHERE b.old_pix IS DISTINCT FROM m.new_pix"""
+
+# Detections: first arrivals, usable positions, nearest catalogue object within the radius.
+_DET = f"""{_FIRST},
+    du AS (SELECT det_id, exposure_id, {hsql.RA_WRAPPED} AS ra, dec, flux, flux_err, band, event_time, arrival_time
+           FROM firsts WHERE {hsql.USABLE}),
+    cat AS ({hsql.usable_sources('deep_sources', 'obj_id')}),
+    dp AS (SELECT du.det_id, cat.obj_id, 2 * asin(sqrt(least(1.0, pow(sin((radians(cat.dec) - radians(du.dec)) / 2), 2)
+             + cos(radians(du.dec)) * cos(radians(cat.dec)) * pow(sin(radians(cat.ra - du.ra) / 2), 2)))) AS sep
+           FROM du JOIN cat ON cat.dec BETWEEN du.dec - 0.002 AND du.dec + 0.002),
+    near AS (SELECT det_id, obj_id, sep FROM (SELECT *, row_number() OVER (PARTITION BY det_id ORDER BY sep, obj_id) AS rn
+             FROM dp WHERE sep < {LEGACY_RADIUS}) WHERE rn = 1)"""
+MATCH_DETECTIONS_SQL = f"""WITH {_DET} SELECT f.det_id, n.obj_id, n.sep FROM firsts f LEFT JOIN near n ON n.det_id = f.det_id"""
+_T, _TL = hsql.cell_ctes("um", 16, "cell", "t")
+TRANSIENT_CANDIDATES_SQL = f"""WITH {_DET},
+    um AS (SELECT *, radians(ra) AS phi, radians(90 - dec) AS theta FROM du WHERE det_id NOT IN (SELECT det_id FROM near)),
+    {_T}
+    SELECT cell, count(*) AS n_detections, count(DISTINCT exposure_id) AS n_exposures,
+    min(event_time) AS first_event, max(event_time) AS last_event FROM {_TL} GROUP BY cell
+    HAVING count(DISTINCT exposure_id) >= 2"""
+_E, _EL = hsql.cell_ctes("ec", 8, "cell8", "e")
+EXPOSURE_SUMMARY_SQL = f"""WITH {_DET},
+    ec AS (SELECT det_id, radians(ra) AS phi, radians(90 - dec) AS theta FROM du), {_E}
+    SELECT f.exposure_id, count(*) AS n_detections, count(n.det_id) AS n_matched,
+    list_sort(list(DISTINCT lower(regexp_replace(f.band, {_WS}, '', 'g')))) AS bands,
+    count(DISTINCT c.cell8) AS n_cells8, min(f.event_time) AS first_event, max(f.event_time) AS last_event,
+    max((epoch_us(f.arrival_time) - epoch_us(f.event_time)) / 1e6) AS max_delay_s
+    FROM firsts f LEFT JOIN near n ON n.det_id = f.det_id LEFT JOIN {_EL} c ON c.det_id = f.det_id
+    GROUP BY f.exposure_id"""
+LIGHT_CURVES_SQL = f"""WITH {_DET}
+    SELECT n.obj_id, count(*) AS n_points,
+    list({{'det_id': du.det_id, 'event_time': du.event_time, 'band': lower(regexp_replace(du.band, {_WS}, '', 'g')),
+          'flux': du.flux, 'flux_err': du.flux_err}} ORDER BY du.event_time, du.det_id) AS points
+    FROM near n JOIN du ON du.det_id = n.det_id GROUP BY n.obj_id"""
+_H, _HL = hsql.cell_ctes("hc", 8, "cell", "h")
+STREAM_CELL_HOUR_COUNTS_SQL = f"""WITH {_DET},
+    hc AS (SELECT det_id, exposure_id, event_time, radians(ra) AS phi, radians(90 - dec) AS theta FROM du), {_H}
+    SELECT cell, date_trunc('hour', event_time) AS hour, count(DISTINCT det_id) AS n_detections,
+    count(DISTINCT exposure_id) AS n_exposures FROM {_HL} GROUP BY 1, 2"""
+_L, _LL = hsql.cell_ctes("lc", 10, "leaf", "l")
+_DET_FP = f"""lv AS (SELECT leaf, count(*) AS n FROM {_LL} GROUP BY 1),
+    anc AS (SELECT k AS cell_order, leaf >> (2 * (10 - k)) AS pix, n FROM lv, range(0, 11) AS t(k)),
+    fc AS (SELECT cell_order, pix, CAST(sum(n) AS BIGINT) AS n FROM anc GROUP BY 1, 2
+           HAVING count(*) = CAST(pow(4, 10 - cell_order) AS BIGINT)),
+    fp AS (SELECT CAST(cell_order AS INTEGER) AS cell_order, pix, n AS n_detections FROM fc f WHERE f.cell_order = 0
+           OR NOT EXISTS (SELECT 1 FROM fc p WHERE p.cell_order = f.cell_order - 1 AND p.pix = f.pix >> 2))"""
+STREAM_FOOTPRINT_DETECTIONS_SQL = f"""WITH {_DET},
+    lc AS (SELECT det_id, radians(ra) AS phi, radians(90 - dec) AS theta FROM du), {_L}, {_DET_FP}
+    SELECT cell_order, pix, n_detections FROM fp"""
