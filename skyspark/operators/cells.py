@@ -158,17 +158,15 @@ def classify_cells(df: DataFrame, parent_order: int, order: int = 15, pix: str =
 def label_rows_by_coverage(df: DataFrame, parent_order: int, order: int = 15, pix: str = "pix") -> DataFrame:
     """Each source row with ``parent`` and ``in_full_parent`` (all four quadrants occupied).
 
-    The occupied-quadrant mask is a window aggregate over the parent: one
-    scan and one shuffle by parent, with no join back to a per-parent table.
+    The verdict per parent is a map-side-combined aggregate, far smaller than
+    the rows; rows meet it in an equi-join on ``parent``. Unlike a window over
+    the parent, the join lets adaptive execution split a parent that holds a
+    large share of all rows across several tasks.
     """
-    with_parent = df.withColumns(
-        {
-            "parent": hp.ancestor(pix, order, parent_order),
-            "__bit": F.call_function("shiftleft", F.lit(1), hp.quadrant(pix, order, parent_order).cast("int")),
-        }
+    verdict = classify_cells(df, parent_order, order, pix).select(
+        "parent", F.col("full").alias("in_full_parent")
     )
-    mask = F.bit_or("__bit").over(Window.partitionBy("parent"))
-    return with_parent.withColumn("in_full_parent", mask == 15).drop("__bit")
+    return df.withColumn("parent", hp.ancestor(pix, order, parent_order)).join(verdict, "parent")
 
 
 def split_rows_by_coverage(
