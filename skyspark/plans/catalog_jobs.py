@@ -239,8 +239,8 @@ def write_sky_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     src = indexed_deep(spark, data_dir).select("obj_id", "ra", "dec", "phi", "theta", "pix")
     root = scratch_path(spark, "write_sky_tree")
     north = F.shiftright("pix", 2 * ORDER) < 4
-    writers.write_sky_tree(src.where(north), root, (0, 5), mode="overwrite")
-    writers.write_sky_tree(src.where(~north), root, (0, 5), mode="append")
+    writers.write_sky_tree(src.where(north), root, (0, 5), mode="overwrite", tiebreak="obj_id")
+    writers.write_sky_tree(src.where(~north), root, (0, 5), mode="append", tiebreak="obj_id")
     return writers.read_sky_tree(spark, root, (0, 5)).select(
         "obj_id", "ra", "dec", "phi", "theta", "pix", "c0", "c5"
     )
@@ -253,7 +253,7 @@ def read_sky_region(spark: SparkSession, data_dir: str, region_order: int = 5) -
     """
     src = indexed_deep(spark, data_dir).select("obj_id", "ra", "dec", "phi", "theta", "pix")
     root = scratch_path(spark, "read_sky_region")
-    writers.write_sky_tree(src, root, (0, region_order), mode="overwrite")
+    writers.write_sky_tree(src, root, (0, region_order), mode="overwrite", tiebreak="obj_id")
     cell = hp.pix_of_point(REGION_RA, REGION_DEC, region_order)
     return writers.read_sky_region(spark, root, cell, region_order, (0, region_order)).select(
         "obj_id", "ra", "dec", "pix"

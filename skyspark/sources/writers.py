@@ -46,7 +46,7 @@ def read_text_lines(spark: SparkSession, path: str, line_sep: str = "\r\n") -> D
 
 def write_sky_tree(
     df: DataFrame, root: str, orders: tuple[int, int] = (0, 5), mode: str = "append",
-    order: int = 15, pix: str = "pix",
+    order: int = 15, pix: str = "pix", tiebreak: str | None = None,
 ) -> None:
     """Lay rows out as ``c<a>=<cell>/c<b>=<cell>/part-*.parquet``, sorted by ``pix`` in each part.
 
@@ -56,14 +56,16 @@ def write_sky_tree(
     ``spark.sql.shuffle.partitions`` (sized to the cluster), fixed so that
     adaptive execution does not merge small ranges into a few tasks that would
     each write thousands of region files. ``mode`` is ``append`` (add a batch,
-    leaving existing files) or ``overwrite``.
+    leaving existing files) or ``overwrite``. ``tiebreak`` (for example the
+    source id) joins ``pix`` in the range key, so even rows sharing one cell
+    id can be spread over several writers.
     """
     a, b = orders
     cols = [f"c{a}", f"c{b}"]
     staged = df.withColumns({cols[0]: hp.ancestor(pix, order, a), cols[1]: hp.ancestor(pix, order, b)})
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        staged.repartitionByRange(n, F.col(pix))
+        staged.repartitionByRange(n, *([F.col(pix)] + ([F.col(tiebreak)] if tiebreak else [])))
         .sortWithinPartitions(*cols, pix)
         .write.mode(mode)
         .partitionBy(*cols)
