@@ -29,19 +29,26 @@ def sample(df: DataFrame, n: int, seed: int, id_col: str) -> DataFrame:
     return df.orderBy(h, F.col(id_col)).limit(n)
 
 
-def partition_by_sky(df: DataFrame, n: int, cell_order: int = 5, order: int = 15, pix: str = "pix") -> DataFrame:
+def partition_by_sky(
+    df: DataFrame, n: int, cell_order: int = 5, order: int = 15, pix: str = "pix", rule: str = "range"
+) -> DataFrame:
     """Redistribute rows into ``n`` partitions by ancestor cell; adds ``c<k>`` and ``partition``.
 
-    Range partitioning on the ancestor keeps every cell in one partition and
-    neighbouring cells together. The partition index is read after the
-    exchange with ``spark_partition_id``.
+    ``rule='range'`` (default) range-partitions on the ancestor, keeping every
+    cell in one partition and neighbouring cells together. ``rule='modulo'``
+    sends cell ``c`` to partition ``c mod n``, a fixed assignment that needs
+    no sampling. The partition index is read after the exchange with
+    ``spark_partition_id``.
     """
     name = f"c{cell_order}"
-    return (
-        df.withColumn(name, hp.ancestor(pix, order, cell_order))
-        .repartitionByRange(n, F.col(name))
-        .withColumn("partition", F.spark_partition_id())
-    )
+    staged = df.withColumn(name, hp.ancestor(pix, order, cell_order))
+    if rule == "range":
+        moved = staged.repartitionByRange(n, F.col(name))
+    elif rule == "modulo":
+        moved = staged.repartitionById(n, F.pmod(F.col(name), F.lit(n)).cast("int"))
+    else:
+        raise ValueError("rule must be 'range' or 'modulo'")
+    return moved.withColumn("partition", F.spark_partition_id())
 
 
 def partition_profile(df: DataFrame, cell_col: str = "c5", pix: str = "pix") -> DataFrame:

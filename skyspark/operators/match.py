@@ -24,6 +24,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyspark.functions import healpix as hp
+
 # One arcsecond in radians.
 ARCSEC = math.pi / 648000.0
 # The parity radius used by the legacy matcher, in radians (about 7.16").
@@ -148,3 +150,68 @@ def counterpart_counts(left: DataFrame, pairs: DataFrame, left_id: str) -> DataF
     """Every left row with ``k``, its number of partners (zero included)."""
     k = pairs.groupBy(left_id).agg(F.count(F.lit(1)).alias("k"))
     return left.join(k, left_id, "left").fillna(0, ["k"])
+
+
+METRICS = ("haversine", "planar", "planar_radians", "legacy")
+
+
+def separation(metric: str, ra1: Column, dec1: Column, ra2: Column, dec2: Column) -> Column:
+    """Distance between two positions under a named metric.
+
+    Inputs are RA and Dec in degrees, except ``legacy``, which takes
+    ``phi, theta, phi, theta`` in radians as the legacy pipeline stored them.
+
+    * ``haversine``: great-circle distance in radians (the correct one);
+    * ``planar``: ``sqrt((dRA cos(mean Dec))^2 + dDec^2)`` in degrees, RA wrap ignored;
+    * ``planar_radians``: ``planar`` converted to radians;
+    * ``legacy``: the planar formula applied to radian coordinates.
+    """
+    if metric == "haversine":
+        return great_circle(ra1, dec1, ra2, dec2)
+    if metric in ("planar", "planar_radians"):
+        d_ra = (ra1 - ra2) * F.cos(F.radians((dec1 + dec2) / F.lit(2.0)))
+        planar = F.sqrt(d_ra * d_ra + (dec1 - dec2) * (dec1 - dec2))
+        return planar if metric == "planar" else F.radians(planar)
+    if metric == "legacy":
+        return legacy_sep(ra1, dec1, ra2, dec2)
+    raise ValueError(f"metric must be one of {METRICS}")
+
+
+def crossmatch(
+    left: DataFrame,
+    right: DataFrame,
+    radius: float,
+    left_id: str,
+    right_id: str,
+    mode: str = "exact",
+    metric: str = "haversine",
+    order: int = 15,
+) -> DataFrame:
+    """Pairs of ``left`` and ``right`` rows (each ``<id>, ra, dec`` in degrees) closer than ``radius``.
+
+    ``mode='exact'`` finds every pair on the sphere (grid join, haversine
+    only); ``mode='same_cell'`` pairs only rows sharing a NESTED cell at
+    ``order`` and measures them with ``metric`` (``radius`` in that metric's
+    unit). Returns ``<left_id>, <right_id>, sep`` plus both positions as
+    ``ra_left, dec_left, ra_right, dec_right``. Only pairs strictly below the
+    radius are kept; all of them, not only the nearest.
+    """
+    lpos = left.select(left_id, F.col("ra").alias("ra_left"), F.col("dec").alias("dec_left"))
+    rpos = right.select(right_id, F.col("ra").alias("ra_right"), F.col("dec").alias("dec_right"))
+    if mode == "exact":
+        if metric != "haversine":
+            raise ValueError("exact mode measures great-circle distance")
+        return exact_pairs(lpos, rpos, radius, ("ra_left", "dec_left"), ("ra_right", "dec_right"))
+    if mode != "same_cell":
+        raise ValueError("mode must be 'exact' or 'same_cell'")
+    li = hp.with_radec_pix(lpos, "ra_left", "dec_left", order)
+    ri = hp.with_radec_pix(rpos, "ra_right", "dec_right", order)
+    pairs = same_cell_pairs(li, ri)
+    if metric == "legacy":
+        d = legacy_sep(
+            hp.phi_from_ra(F.col("ra_left")), hp.theta_from_dec(F.col("dec_left")),
+            hp.phi_from_ra(F.col("ra_right")), hp.theta_from_dec(F.col("dec_right")),
+        )
+    else:
+        d = separation(metric, F.col("ra_left"), F.col("dec_left"), F.col("ra_right"), F.col("dec_right"))
+    return pairs.withColumn("sep", d).where(F.col("sep") < F.lit(radius))

@@ -148,3 +148,22 @@ def test_footprint_write_replaces(spark, odd, tmp_dir):
 
 def test_region_cell_parameter(spark):
     assert hp.pix_of_point(150.1, 2.2, 5) == hp.pix_of_point(150.1, 2.2, 15) >> 20
+
+
+def test_read_line_files_numbers_lines(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "raw")
+    os.makedirs(folder)
+    # Made-up catalogue lines: a header, CRLF endings, a blank line, exponent notation.
+    with open(os.path.join(folder, "a.csv"), "wb") as f:
+        f.write(b"ra,dec,designation\r\n10.5,-3.25,J1\r\n\r\n1.5e+01,2E1,J2\r\n")
+    with open(os.path.join(folder, "b.csv"), "wb") as f:
+        f.write(b"200,95\n201,45")
+    lines = ln.read_line_files(spark, folder)
+    got = {(os.path.basename(r.path), r.line_no): r.line for r in lines.collect()}
+    assert got == {
+        ("a.csv", 1): "ra,dec,designation\r", ("a.csv", 2): "10.5,-3.25,J1\r", ("a.csv", 3): "\r",
+        ("a.csv", 4): "1.5e+01,2E1,J2\r", ("b.csv", 1): "200,95", ("b.csv", 2): "201,45",
+    }
+    good, bad = ln.parse_ir_lines(lines)
+    assert sorted((r.ra, r.dec) for r in good.collect()) == [(10.5, -3.25), (15.0, 20.0), (201.0, 45.0)]
+    assert bad.count() == 3

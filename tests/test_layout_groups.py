@@ -105,3 +105,9 @@ def test_group_close_sources_laws(spark, odd):
     for gid, members in by_group.items():
         assert min(x.obj_id for x in members) == gid
         assert all(x.group_size == len(members) >= 2 for x in members)
+
+
+def test_modulo_partition_rule(spark, odd):
+    df = layout.partition_by_sky(cj.indexed_deep(spark, odd), 16, 5, rule="modulo")
+    for r in df.select("c5", "partition").distinct().collect():
+        assert r.partition == r.c5 % 16

@@ -158,3 +158,24 @@ def test_usable_filter_reaches_scan(spark, sf0001):
 def test_cells_of_pairs_agree_with_index(spark):
     df = spark.createDataFrame([(1, 150.1, 2.2)], "id long, ra double, dec double")
     assert hp.with_radec_pix(df, order=8).first().pix == hp.pix_of_point(150.1, 2.2, 8)
+
+
+def test_crossmatch_modes_and_metrics(spark, sf0001):
+    a, b = derived_catalogues(spark, sf0001)
+    b2 = b.withColumnRenamed("id", "id_b")
+    assert m.crossmatch(a, b2, RADIUS, "id", "id_b", mode="exact").count() == 1341
+    assert m.crossmatch(a, b2, RADIUS, "id", "id_b", mode="same_cell", metric="legacy").count() == 412
+    assert m.crossmatch(a, b2, RADIUS, "id", "id_b", mode="same_cell", metric="haversine").count() == 439
+    planar = m.crossmatch(a, b2, math.degrees(RADIUS), "id", "id_b", mode="same_cell", metric="planar")
+    planar_rad = m.crossmatch(a, b2, RADIUS, "id", "id_b", mode="same_cell", metric="planar_radians")
+    assert planar.count() == planar_rad.count() > 0
+    with pytest.raises(ValueError):
+        m.crossmatch(a, b2, RADIUS, "id", "id_b", mode="exact", metric="planar")
+
+
+def test_planar_metric_ignores_wrap(spark):
+    row = spark.range(1).select(
+        m.separation("planar", F.lit(359.999), F.lit(0.0), F.lit(0.001), F.lit(0.0)).alias("p"),
+        m.separation("haversine", F.lit(359.999), F.lit(0.0), F.lit(0.001), F.lit(0.0)).alias("h"),
+    ).first()
+    assert row.p > 359.0 and abs(row.h - math.radians(0.002)) < 1e-12
