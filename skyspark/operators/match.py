@@ -129,12 +129,30 @@ def exact_pairs(
 
 
 def self_pairs(df: DataFrame, id_col: str, radius: float, ra: str = "ra", dec: str = "dec") -> DataFrame:
-    """Unordered pairs of different rows closer than ``radius``: ``<id>_a < <id>_b, sep``."""
-    a = df.select(F.col(id_col).alias("id_a"), F.col(ra).alias("ra_a"), F.col(dec).alias("dec_a"))
-    b = df.select(F.col(id_col).alias("id_b"), F.col(ra).alias("ra_b"), F.col(dec).alias("dec_b"))
-    pairs = exact_pairs(a, b, radius, ("ra_a", "dec_a"), ("ra_b", "dec_b"))
-    return pairs.where(F.col("id_a") < F.col("id_b")).select(
-        F.col("id_a").alias(f"{id_col}_a"), F.col("id_b").alias(f"{id_col}_b"), "sep"
+    """Unordered pairs of different rows closer than ``radius``: ``<id>_a < <id>_b, sep``.
+
+    Each row probes only the touched cubes whose key is not below its own
+    cube's key. Two close points touch each other's cubes, so a pair in
+    different cubes is found exactly once, from the lower cube, and a pair in
+    one cube once more by ordering the ids: about half the probe rows and
+    half the join output of probing every touched cube.
+    """
+    a = grid_home(
+        df.select(F.col(id_col).alias("id_a"), F.col(ra).alias("ra_a"), F.col(dec).alias("dec_a")),
+        "ra_a", "dec_a", radius, key="__home",
+    )
+    probes = grid_probe(a, "ra_a", "dec_a", radius).where(F.col("__cube") >= F.col("__home"))
+    b = grid_home(
+        df.select(F.col(id_col).alias("id_b"), F.col(ra).alias("ra_b"), F.col(dec).alias("dec_b")),
+        "ra_b", "dec_b", radius,
+    )
+    joined = probes.join(b, "__cube").where(
+        (F.col("__cube") != F.col("__home")) | (F.col("id_a") < F.col("id_b"))
+    )
+    d = great_circle(F.col("ra_a"), F.col("dec_a"), F.col("ra_b"), F.col("dec_b"))
+    pairs = joined.withColumn("sep", d).where((F.col("sep") < F.lit(radius)) & (F.col("id_a") != F.col("id_b")))
+    return pairs.select(
+        F.least("id_a", "id_b").alias(f"{id_col}_a"), F.greatest("id_a", "id_b").alias(f"{id_col}_b"), "sep"
     )
 
 
