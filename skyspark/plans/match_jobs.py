@@ -331,3 +331,28 @@ MATCH_SUMMARY_SQL = f"""WITH {_D}, {_I}, {_EXACT},
     (SELECT count(*) FROM ip) AS n_left, (SELECT count(*) FROM dp) AS n_right,
     (SELECT count(*) FROM sc) AS n_candidates, (SELECT count(*) FROM sc WHERE sep < {RADIUS}) AS n_same_cell,
     (SELECT count(*) FROM pairs) AS n_exact"""
+
+
+def cone_search(
+    spark: SparkSession, data_dir: str, ra: float = 150.1, dec: float = 2.2, radius_deg: float = 0.5
+) -> DataFrame:
+    """All usable sources of both catalogues within ``radius_deg`` of a position.
+
+    A coarse RA/Dec box around the cone is pushed to the Parquet scans, so
+    only row groups near the cone are read; each remaining source is then held
+    to the exact great-circle distance. Returns ``catalog, id, ra, dec, sep_deg``.
+    """
+    box = cat.near_point(ra, dec, radius_deg * (1.0 + 1e-9) + 1e-9)
+    limit = math.radians(radius_deg)
+    parts = []
+    for name, table, id_col in (("deep", "deep_sources", "obj_id"), ("ir", "ir_sources", "src_id")):
+        raw = cat.read_table(spark, data_dir, table).where(box)
+        pos = cat.positions(raw, id_col)
+        sep = m.great_circle(F.lit(ra), F.lit(dec), F.col("ra"), F.col("dec"))
+        parts.append(
+            pos.withColumn("sep", sep).where(F.col("sep") <= F.lit(limit)).select(
+                F.lit(name).alias("catalog"), F.col(id_col).alias("id"), "ra", "dec",
+                F.degrees("sep").alias("sep_deg"),
+            )
+        )
+    return parts[0].unionByName(parts[1])

@@ -111,3 +111,23 @@ def test_modulo_partition_rule(spark, odd):
     df = layout.partition_by_sky(cj.indexed_deep(spark, odd), 16, 5, rule="modulo")
     for r in df.select("c5", "partition").distinct().collect():
         assert r.partition == r.c5 % 16
+
+
+def test_cone_search_against_brute_force(spark, odd):
+    import os
+
+    import pandas as pd
+
+    got = {(r.catalog, r.id) for r in mj.cone_search(spark, odd, 150.1, 2.2, 0.5).collect()}
+    want = set()
+    for name, table, id_col in (("deep", "deep_sources", "obj_id"), ("ir", "ir_sources", "src_id")):
+        t = pd.read_parquet(os.path.join(odd, f"{table}.parquet")).drop_duplicates(id_col)
+        for r in t.itertuples():
+            ra, dec = getattr(r, "ra"), getattr(r, "dec")
+            if ra is None or dec is None or not (math.isfinite(ra) and math.isfinite(dec)) or abs(dec) > 90:
+                continue
+            p1, p2 = math.radians(2.2), math.radians(dec)
+            h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(ra % 360 - 150.1) / 2) ** 2
+            if 2 * math.asin(math.sqrt(min(1.0, h))) <= math.radians(0.5):
+                want.add((name, getattr(r, id_col)))
+    assert got == want and len(want) > 0
