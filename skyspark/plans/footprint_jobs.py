@@ -75,14 +75,17 @@ def footprint_from_indexed_lines(spark: SparkSession, data_dir: str) -> DataFram
 
     Parses the distinct well-formed lines, numbers the sources, rolls their
     order-10 cells up, writes one folder per order (replacing earlier
-    output), and reads all levels back as one table.
+    output), writes the per-level report of cells and sources next to it, and
+    reads all levels back as one table.
     """
     good, _ = ln.parse_indexed_lines(cat.read_table(spark, data_dir, "cell_lines"))
     numbered = good.withColumn("id", F.monotonically_increasing_id())
     fp = fpm.footprint(numbered, LEAF_ORDER, MIN_ORDER, ORDER)
     root = scratch_path(spark, "footprint_from_indexed_lines")
-    writers.write_partitioned(fp, root, "cell_order")
-    return writers.read_partitioned(spark, root, "cell_order").select("cell_order", "pix", "n_sources")
+    writers.write_partitioned(fp, f"{root}/levels", "cell_order")
+    levels = writers.read_partitioned(spark, f"{root}/levels", "cell_order").select("cell_order", "pix", "n_sources")
+    writers.write_table(fpm.level_totals(levels), f"{root}/report")
+    return levels
 
 
 def indexed_lines_level_report(spark: SparkSession, data_dir: str) -> DataFrame:

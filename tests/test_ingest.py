@@ -167,3 +167,32 @@ def test_read_line_files_numbers_lines(spark, tmp_dir):
     good, bad = ln.parse_ir_lines(lines)
     assert sorted((r.ra, r.dec) for r in good.collect()) == [(10.5, -3.25), (15.0, 20.0), (201.0, 45.0)]
     assert bad.count() == 3
+
+
+def test_quarantine_report_agrees_with_parsers(spark, odd):
+    report = {(r.source, r.path): r for r in ingest_jobs.ingest_quarantine_report(spark, odd).collect()}
+    parsers = (("ir", "ir_lines", ln.parse_ir_lines), ("deep", "deep_lines", ln.parse_deep_lines),
+               ("cell", "cell_lines", ln.parse_indexed_lines))
+    for source, table, parse in parsers:
+        good, bad = parse(cat.read_table(spark, odd, table))
+        for r in good.groupBy("path").count().collect():
+            assert report[(source, r.path)].n_valid == r["count"]
+        for r in bad.groupBy("path").count().collect():
+            assert report[(source, r.path)].n_invalid == r["count"]
+
+
+def test_dedupe_sources_against_python(spark, odd):
+    import re
+
+    num = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+    pat = re.compile(rf"^\(([+-]?[0-9]+),(?:({num}),({num})|\(({num}),({num})\))\)$")
+    pdf = pd.read_parquet(os.path.join(odd, "cell_lines.parquet"))
+    want = {}
+    for line in pdf.line:
+        body = re.sub("\r$", "", line).strip()
+        mt = pat.match(body)
+        if mt:
+            key = (int(mt.group(1)), float(mt.group(2) or mt.group(4)), float(mt.group(3) or mt.group(5)))
+            want[key] = want.get(key, 0) + 1
+    got = {(r.pix, r.phi, r.theta): r.n_copies for r in catalog_jobs.dedupe_sources(spark, odd).collect()}
+    assert got == want
