@@ -35,6 +35,11 @@ def delay_seconds(arrival: Column, event: Column) -> Column:
     return (F.unix_micros(arrival) - F.unix_micros(event)).cast("double") / F.lit(1e6)
 
 
+def utc_hour(ts: Column) -> Column:
+    """The UTC hour holding a timestamp, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) * F.lit(3600))
+
+
 def late(df: DataFrame, limit_s: float = 3600.0) -> DataFrame:
     """Detections whose first arrival came more than ``limit_s`` after the exposure."""
     d = df.withColumn("delay_s", delay_seconds(F.col("arrival_time"), F.col("event_time")))
@@ -137,6 +142,6 @@ def cell_hour_counts(dets: DataFrame, cell_order: int = 8) -> DataFrame:
     ``dets`` holds one row per detection id (see ``first_arrivals``).
     """
     u = hp.with_radec_pix(usable(dets), "ra", "dec", cell_order, out="cell")
-    return u.groupBy("cell", F.date_trunc("hour", F.col("event_time")).alias("hour")).agg(
+    return u.groupBy("cell", utc_hour(F.col("event_time")).alias("hour")).agg(
         F.count_distinct("det_id").alias("n_detections"), F.count_distinct("exposure_id").alias("n_exposures")
     )
