@@ -179,3 +179,12 @@ def test_planar_metric_ignores_wrap(spark):
         m.separation("haversine", F.lit(359.999), F.lit(0.0), F.lit(0.001), F.lit(0.0)).alias("h"),
     ).first()
     assert row.p > 359.0 and abs(row.h - math.radians(0.002)) < 1e-12
+
+
+def test_region_box_reaches_scan(spark, sf0001):
+    from skyspark.plans import catalog_jobs as cj
+
+    df = cj.select_cell(spark, sf0001)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters:")]
+    assert pushed and "GreaterThanOrEqual(dec,1." in pushed[0] and "LessThanOrEqual(dec,3." in pushed[0]
