@@ -69,6 +69,26 @@ def catalogue_pairs(dets: DataFrame, catalogue: DataFrame, radius: float) -> Dat
     return m.exact_pairs(left, right, radius, ("d_ra", "d_dec"), ("o_ra", "o_dec")).select("det_id", "obj_id", "sep")
 
 
+def catalogue_homes(catalogue: DataFrame, radius: float, partitions: int) -> DataFrame:
+    """The catalogue keyed by grid cube and hash-partitioned on it, ready to be persisted.
+
+    A stream matches many small batches against one catalogue: laid out once
+    this way (and persisted), each batch shuffles only its own probes, since
+    the join reuses the catalogue's partitioning.
+    """
+    right = catalogue.select("obj_id", F.col("ra").alias("o_ra"), F.col("dec").alias("o_dec"))
+    return m.grid_home(right, "o_ra", "o_dec", radius).repartition(partitions, "__cube")
+
+
+def nearest_in_homes(dets: DataFrame, homes: DataFrame, radius: float) -> DataFrame:
+    """Per usable detection the nearest object of a ``catalogue_homes`` layout, and ``sep``."""
+    left = usable(dets).select("det_id", F.col("ra").alias("d_ra"), F.col("dec").alias("d_dec"))
+    probes = m.grid_probe(left, "d_ra", "d_dec", radius)
+    d = m.great_circle(F.col("d_ra"), F.col("d_dec"), F.col("o_ra"), F.col("o_dec"))
+    pairs = probes.join(homes, "__cube").withColumn("sep", d).where(F.col("sep") < F.lit(radius))
+    return m.nearest(pairs.select("det_id", "obj_id", "sep"), "det_id", "obj_id").drop("n_within")
+
+
 def nearest_objects(dets: DataFrame, catalogue: DataFrame, radius: float) -> DataFrame:
     """Per detection with a partner: the nearest object (ties by smaller id) and ``sep``."""
     return m.nearest(catalogue_pairs(dets, catalogue, radius), "det_id", "obj_id").drop("n_within")
