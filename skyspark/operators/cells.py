@@ -49,6 +49,16 @@ def select_cell(df: DataFrame, cell: int, cell_order: int, order: int = 15, pix:
     return df.where(F.col(pix).between(lo, hi))
 
 
+def assign_ids(df: DataFrame, name: str = "id") -> DataFrame:
+    """Give every row a unique (not consecutive) ``long`` id without a shuffle.
+
+    ``monotonically_increasing_id`` encodes the partition in the high bits,
+    so ids are unique but depend on the partitioning: write the result (or
+    prefer a natural key) before relying on them across recomputations.
+    """
+    return df.withColumn(name, F.monotonically_increasing_id())
+
+
 def count_entries(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per distinct key tuple with ``n_copies``, the number of rows carrying it."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_copies"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyspark.functions import healpix_sql as hsql
+from skyspark.operators import cells
 from skyspark.operators import footprint as fpm
 from skyspark.plans.catalog_jobs import ORDER, indexed_deep, indexed_ir
 from skyspark.session import scratch_path
@@ -79,7 +80,7 @@ def footprint_from_indexed_lines(spark: SparkSession, data_dir: str) -> DataFram
     reads all levels back as one table.
     """
     good, _ = ln.parse_indexed_lines(cat.read_table(spark, data_dir, "cell_lines"))
-    numbered = good.withColumn("id", F.monotonically_increasing_id())
+    numbered = cells.assign_ids(good, "id")
     fp = fpm.footprint(numbered, LEAF_ORDER, MIN_ORDER, ORDER)
     root = scratch_path(spark, "footprint_from_indexed_lines")
     writers.write_partitioned(fp, f"{root}/levels", "cell_order")
