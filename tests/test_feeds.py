@@ -22,7 +22,7 @@ def _strip(s: pd.Series) -> pd.Series:
 def _merged_by_pandas(folder: str) -> pd.DataFrame:
     deep = pd.read_parquet(os.path.join(folder, "deep_sources.parquet")).drop_duplicates("obj_id")
     base = deep[_finite(deep.ra) & deep.dec.between(-90, 90)][["obj_id", "ra", "dec", "mag_r", "obj_type"]]
-    base = base.assign(release=pd.NA, updated_at=pd.NaT)
+    base = base.assign(release=pd.NA, updated_at=pd.Series(pd.NaT, index=base.index, dtype="datetime64[us, UTC]"))
     up = pd.read_parquet(os.path.join(folder, "deep_updates.parquet"))
     op = _strip(up.op).str.upper()
     ok_pos = _finite(up.ra) & up.dec.between(-90, 90)
