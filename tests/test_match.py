@@ -188,3 +188,22 @@ def test_region_box_reaches_scan(spark, sf0001):
     plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters:")]
     assert pushed and "GreaterThanOrEqual(dec,1." in pushed[0] and "LessThanOrEqual(dec,3." in pushed[0]
+
+
+@pytest.mark.parametrize("radius_arcsec", [0.2, 7.16, 300.0, 10800.0])
+def test_grid_join_any_radius(spark, radius_arcsec):
+    rng = random.Random(int(radius_arcsec * 10))
+    radius = radius_arcsec * m.ARCSEC
+    spread = max(radius_arcsec / 3600.0 * 4, 0.001)
+    a_rows, b_rows = [], []
+    for ci, (ra0, dec0) in enumerate([(0.0, 0.0), (180.0, 89.9), (90.0, -89.9), (359.99, 45.0)]):
+        for j in range(25):
+            a_rows.append((ci * 100 + j, (ra0 + rng.uniform(-spread, spread)) % 360, max(-90.0, min(90.0, dec0 + rng.uniform(-spread, spread)))))
+            b_rows.append((ci * 100 + j, (ra0 + rng.uniform(-spread, spread)) % 360, max(-90.0, min(90.0, dec0 + rng.uniform(-spread, spread)))))
+    a = spark.createDataFrame(a_rows, "id long, ra double, dec double")
+    b = spark.createDataFrame(b_rows, "id long, ra double, dec double")
+    left = a.select(F.col("id").alias("ia"), F.col("ra").alias("ra_a"), F.col("dec").alias("dec_a"))
+    right = b.select(F.col("id").alias("ib"), F.col("ra").alias("ra_b"), F.col("dec").alias("dec_b"))
+    got = {(r.ia, r.ib) for r in m.exact_pairs(left, right, radius, ("ra_a", "dec_a"), ("ra_b", "dec_b")).collect()}
+    want = _brute(a_rows, b_rows, radius)
+    assert got == want and len(want) > 0
