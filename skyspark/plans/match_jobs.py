@@ -169,11 +169,25 @@ def self_match_ir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_close_sources(spark: SparkSession, data_dir: str, limit_rad: float = m.ARCSEC) -> DataFrame:
-    """Optical sources in chains of neighbours closer than one arcsecond, labelled by smallest id."""
-    edges = m.self_pairs(cat.deep_positions(spark, data_dir), "obj_id", limit_rad)
+    """Optical sources in chains of neighbours closer than one arcsecond, labelled by smallest id.
+
+    Sources at one identical position are collapsed into one node first (its
+    smallest id), so a crowded position costs one node instead of a number of
+    pairs growing with the square of its sources. Close pairs of distinct
+    positions form the edges; connected components label the positions; each
+    source takes its position's label, and groups of one source are dropped.
+    """
+    pos = cat.deep_positions(spark, data_dir)
+    nodes = pos.groupBy("ra", "dec").agg(F.min("obj_id").alias("node"))
+    edges = m.self_pairs(nodes.select(F.col("node").alias("obj_id"), "ra", "dec"), "obj_id", limit_rad)
     comp = groups.connected_components(edges, "obj_id_a", "obj_id_b")
-    sizes = comp.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return comp.join(sizes, "group_id").select(F.col("node").alias("obj_id"), "group_id", "group_size")
+    labelled = (
+        pos.join(nodes, ["ra", "dec"])
+        .join(comp, "node", "left")
+        .select("obj_id", F.coalesce(F.col("group_id"), F.col("node")).alias("group_id"))
+    )
+    sizes = labelled.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") >= 2)
+    return labelled.join(sizes, "group_id").select("obj_id", "group_id", "group_size")
 
 
 def match_raw_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,3 +131,23 @@ def test_cone_search_against_brute_force(spark, odd):
             if 2 * math.asin(math.sqrt(min(1.0, h))) <= math.radians(0.5):
                 want.add((name, getattr(r, id_col)))
     assert got == want and len(want) > 0
+
+
+def test_group_job_with_crowded_position(spark, tmp_dir):
+    import os
+
+    rng = random.Random(9)
+    rows = []
+    # Made-up optical sources: 60 at one identical position, a chain, and loners.
+    for i in range(60):
+        rows.append((1000 + i, 150.1, 2.2))
+    for j in range(4):
+        rows.append((2000 + j, 150.1 + (j + 1) * 0.7 / 3600, 2.2))
+    for k in range(30):
+        rows.append((3000 + k, rng.uniform(0, 360), rng.uniform(-80, 80)))
+    df = spark.createDataFrame(rows, "obj_id long, ra double, dec double").withColumn("field_id", F.lit(None).cast("long"))
+    folder = os.path.join(tmp_dir, "cat")
+    df.write.parquet(os.path.join(folder, "deep_sources.parquet"))
+    got = {r.obj_id: (r.group_id, r.group_size) for r in mj.group_close_sources(spark, folder).collect()}
+    assert got == _brute_groups(rows, m.ARCSEC)
+    assert got[1059] == (1000, 64)
