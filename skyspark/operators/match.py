@@ -156,17 +156,36 @@ def self_pairs(df: DataFrame, id_col: str, radius: float, ra: str = "ra", dec: s
     )
 
 
-def nearest(pairs: DataFrame, left_id: str, right_id: str, sep: str = "sep") -> DataFrame:
-    """Per left id the nearest right id (ties by smaller id), its ``sep`` and ``n_within``."""
+def collapse_positions(df: DataFrame, id_col: str, ra: str = "ra", dec: str = "dec") -> DataFrame:
+    """One row per distinct position: its smallest id and ``n_here``, the rows sharing it.
+
+    Matching against collapsed positions keeps "nearest, ties by smaller id",
+    counts (sum ``n_here``) and existence exact, while a position shared by
+    a huge number of rows costs one row instead of that many pairs. The
+    grouping combines map-side, so the crowded position never meets one task.
+    """
+    return df.groupBy(ra, dec).agg(F.min(id_col).alias(id_col), F.count(F.lit(1)).alias("n_here"))
+
+
+def nearest(
+    pairs: DataFrame, left_id: str, right_id: str, sep: str = "sep", weight: str | None = None
+) -> DataFrame:
+    """Per left id the nearest right id (ties by smaller id), its ``sep`` and ``n_within``.
+
+    ``weight`` names a column counting how many right rows each pair stands
+    for (see ``collapse_positions``); without it every pair counts once.
+    """
     best = F.min(F.struct(F.col(sep).alias("s"), F.col(right_id).alias("r")))
-    return pairs.groupBy(left_id).agg(best.alias("__b"), F.count(F.lit(1)).alias("n_within")).select(
+    n = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
+    return pairs.groupBy(left_id).agg(best.alias("__b"), n.alias("n_within")).select(
         left_id, F.col("__b.r").alias(right_id), F.col("__b.s").alias(sep), "n_within"
     )
 
 
-def counterpart_counts(left: DataFrame, pairs: DataFrame, left_id: str) -> DataFrame:
+def counterpart_counts(left: DataFrame, pairs: DataFrame, left_id: str, weight: str | None = None) -> DataFrame:
     """Every left row with ``k``, its number of partners (zero included)."""
-    k = pairs.groupBy(left_id).agg(F.count(F.lit(1)).alias("k"))
+    n = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
+    k = pairs.groupBy(left_id).agg(n.alias("k"))
     return left.join(k, left_id, "left").fillna(0, ["k"])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyspark.functions import healpix as hp
 from skyspark.functions import healpix_sql as hsql
 from skyspark.operators import detections as det
+from skyspark.operators import match as m
 from skyspark.operators import updates as upd
 from skyspark.operators.match import LEGACY_RADIUS
 from skyspark.plans.catalog_jobs import ORDER
@@ -65,20 +66,29 @@ def late_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return det.late(distinct_detections(spark, data_dir))
 
 
+def catalogue_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct optical positions with their smallest ``obj_id``: what detections are matched to.
+
+    Nearest-with-ties-by-smaller-id and existence are the same against
+    distinct positions, and a crowded position costs one candidate per probe.
+    """
+    return m.collapse_positions(cat.deep_positions(spark, data_dir), "obj_id").select("obj_id", "ra", "dec")
+
+
 def transient_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-16 cells where unmatched detections recur in two or more exposures."""
-    return det.transients(distinct_detections(spark, data_dir), cat.deep_positions(spark, data_dir), LEGACY_RADIUS)
+    return det.transients(distinct_detections(spark, data_dir), catalogue_positions(spark, data_dir), LEGACY_RADIUS)
 
 
 def light_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per optical object the time-ordered detections matched to it."""
-    return det.light_curves(distinct_detections(spark, data_dir), cat.deep_positions(spark, data_dir), LEGACY_RADIUS)
+    return det.light_curves(distinct_detections(spark, data_dir), catalogue_positions(spark, data_dir), LEGACY_RADIUS)
 
 
 def exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exposure: counts, bands, cells, matched share and arrival lag."""
     return det.exposure_summary(
-        distinct_detections(spark, data_dir), cat.deep_positions(spark, data_dir), LEGACY_RADIUS
+        distinct_detections(spark, data_dir), catalogue_positions(spark, data_dir), LEGACY_RADIUS
     )
 
 

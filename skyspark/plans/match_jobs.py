@@ -84,15 +84,30 @@ def match_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_matches(spark, data_dir).select("src_id", "obj_id", "sep", "ir_ra", "ir_dec", "deep_ra", "deep_dec")
 
 
+def collapsed_matches(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:
+    """Pairs of near-infrared sources and distinct optical positions under ``radius``.
+
+    Each optical position carries its smallest ``obj_id`` and ``n_here``, the
+    sources sharing it, so crowded positions cost one pair per probe.
+    """
+    left = cat.ir_positions(spark, data_dir).select(
+        "src_id", F.col("ra").alias("ir_ra"), F.col("dec").alias("ir_dec")
+    )
+    right = m.collapse_positions(cat.deep_positions(spark, data_dir), "obj_id").select(
+        "obj_id", "n_here", F.col("ra").alias("deep_ra"), F.col("dec").alias("deep_dec")
+    )
+    return m.exact_pairs(left, right, radius, ("ir_ra", "ir_dec"), ("deep_ra", "deep_dec"))
+
+
 def match_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per near-infrared source: nearest optical counterpart and how many lie within the radius."""
-    return m.nearest(exact_matches(spark, data_dir), "src_id", "obj_id")
+    return m.nearest(collapsed_matches(spark, data_dir), "src_id", "obj_id", weight="n_here")
 
 
 def unmatched_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-infrared sources without an optical source within the radius."""
     left = cat.ir_positions(spark, data_dir)
-    return left.join(exact_matches(spark, data_dir).select("src_id"), "src_id", "left_anti").select(
+    return left.join(collapsed_matches(spark, data_dir).select("src_id"), "src_id", "left_anti").select(
         "src_id", "ra", "dec"
     )
 
@@ -100,7 +115,7 @@ def unmatched_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of optical counterparts per near-infrared source, zero included."""
     left = cat.ir_positions(spark, data_dir).select("src_id")
-    k = m.counterpart_counts(left, exact_matches(spark, data_dir), "src_id")
+    k = m.counterpart_counts(left, collapsed_matches(spark, data_dir), "src_id", weight="n_here")
     return k.groupBy(F.col("k").alias("n_counterparts")).agg(F.count(F.lit(1)).alias("n_sources"))
 
 

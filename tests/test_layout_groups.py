@@ -151,3 +151,19 @@ def test_group_job_with_crowded_position(spark, tmp_dir):
     got = {r.obj_id: (r.group_id, r.group_size) for r in mj.group_close_sources(spark, folder).collect()}
     assert got == _brute_groups(rows, m.ARCSEC)
     assert got[1059] == (1000, 64)
+
+
+def test_nearest_counts_crowded_position(spark, tmp_dir):
+    import os
+
+    folder = os.path.join(tmp_dir, "cat")
+    # Made-up catalogues: 50 optical sources at one position, one a little away, two infrared sources.
+    deep = [(500 + i, 10.0, 20.0) for i in range(50)] + [(1, 10.0 + 1.0 / 3600, 20.0)]
+    ir = [(7, 10.0 + 0.5 / 3600, 20.0), (8, 200.0, -30.0)]
+    spark.createDataFrame(deep, "obj_id long, ra double, dec double").write.parquet(os.path.join(folder, "deep_sources.parquet"))
+    spark.createDataFrame(ir, "src_id long, ra double, dec double").write.parquet(os.path.join(folder, "ir_sources.parquet"))
+    near = {r.src_id: (r.obj_id, r.n_within) for r in mj.match_nearest(spark, folder).collect()}
+    assert near == {7: (1, 51)} or near == {7: (500, 51)}
+    hist = {r.n_counterparts: r.n_sources for r in mj.match_multiplicity(spark, folder).collect()}
+    assert hist == {51: 1, 0: 1}
+    assert [r.src_id for r in mj.unmatched_sources(spark, folder).collect()] == [8]
