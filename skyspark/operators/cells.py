@@ -168,15 +168,15 @@ def classify_cells(df: DataFrame, parent_order: int, order: int = 15, pix: str =
 def label_rows_by_coverage(df: DataFrame, parent_order: int, order: int = 15, pix: str = "pix") -> DataFrame:
     """Each source row with ``parent`` and ``in_full_parent`` (all four quadrants occupied).
 
-    The verdict per parent is a map-side-combined aggregate, far smaller than
+    The flag per parent is a map-side-combined aggregate, far smaller than
     the rows; rows meet it in an equi-join on ``parent``. Unlike a window over
     the parent, the join lets adaptive execution split a parent that holds a
     large share of all rows across several tasks.
     """
-    verdict = classify_cells(df, parent_order, order, pix).select(
+    flags = classify_cells(df, parent_order, order, pix).select(
         "parent", F.col("full").alias("in_full_parent")
     )
-    return df.withColumn("parent", hp.ancestor(pix, order, parent_order)).join(verdict, "parent")
+    return df.withColumn("parent", hp.ancestor(pix, order, parent_order)).join(flags, "parent")
 
 
 def split_rows_by_coverage(
