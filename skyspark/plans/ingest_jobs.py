@@ -117,3 +117,47 @@ def clean_ir_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLEAN_IR_CATALOG_SQL = f"""SELECT DISTINCT src_id, designation, {hsql.RA_WRAPPED} AS ra, dec, j_mag, h_mag, k_mag, ph_qual,
     obs_time FROM ir_sources WHERE {hsql.USABLE}"""
+
+_WS = r"'^[\s\pZ]+|[\s\pZ]+$'"
+_NUM = r"'^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$'"
+
+
+def _raw_lines_sql(table: str, ra_field: int, min_fields: int, key: bool) -> tuple[str, str]:
+    """CTEs parsing a raw delivery: valid lines with ``ra, dec, phi, theta, pix``; the last CTE name."""
+    key_col = f", regexp_replace(f[{ra_field}], {_WS}, '', 'g') AS obj_key" if key else ""
+    key_out = ", obj_key" if key else ""
+    head = f"""lines AS (SELECT DISTINCT path, line_no, line FROM {table}),
+    split_ AS (SELECT path, line_no, string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM lines),
+    fields AS (SELECT path, line_no, len(f) AS n{key_col},
+        regexp_replace(f[{ra_field + 1}], {_WS}, '', 'g') AS a, regexp_replace(f[{ra_field + 2}], {_WS}, '', 'g') AS b
+        FROM split_),
+    nums AS (SELECT path, line_no{key_out},
+        CASE WHEN regexp_full_match(a, {_NUM}) THEN TRY_CAST(a AS DOUBLE) END AS ra0,
+        CASE WHEN regexp_full_match(b, {_NUM}) THEN TRY_CAST(b AS DOUBLE) END AS dec FROM fields WHERE n >= {min_fields}),
+    valid AS (SELECT path, line_no{key_out}, ((ra0 % 360.0) + 360.0) % 360.0 AS ra, dec,
+        radians(((ra0 % 360.0) + 360.0) % 360.0) AS phi, radians(90 - dec) AS theta
+        FROM nums WHERE isfinite(ra0) AND isfinite(dec) AND dec >= -90 AND dec <= 90)"""
+    ctes, last = hsql.cell_ctes("valid", 15, "pix", "v")
+    return head + ",\n" + ctes, last
+
+
+_IRL, _IRL_LAST = _raw_lines_sql("ir_lines", 0, 2, key=False)
+_DPL, _DPL_LAST = _raw_lines_sql("deep_lines", 1, 3, key=True)
+INGEST_IR_LINES_SQL = f"WITH {_IRL} SELECT path, line_no, ra, dec, phi, theta, pix FROM {_IRL_LAST}"
+INGEST_DEEP_LINES_SQL = f"WITH {_DPL} SELECT path, line_no, obj_key, ra, dec, phi, theta, pix FROM {_DPL_LAST}"
+
+_IDX_NUM = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_IDX = rf"'^\(([+-]?[0-9]+),(?:({_IDX_NUM}),({_IDX_NUM})|\(({_IDX_NUM}),({_IDX_NUM})\))\)$'"
+_INDEXED = f"""lines AS (SELECT DISTINCT path, line_no, line FROM cell_lines),
+    body AS (SELECT path, line_no, regexp_replace(regexp_replace(line, '\\r$', ''), {_WS}, '', 'g') AS b FROM lines),
+    parts AS (SELECT path, line_no, regexp_extract(b, {_IDX}, ['p', 'x1', 'y1', 'x2', 'y2']) AS g
+        FROM body WHERE regexp_full_match(b, {_IDX})),
+    idx AS (SELECT path, line_no, TRY_CAST(g.p AS BIGINT) AS pix,
+        TRY_CAST(CASE WHEN g.x1 <> '' THEN g.x1 ELSE g.x2 END AS DOUBLE) AS phi,
+        TRY_CAST(CASE WHEN g.y1 <> '' THEN g.y1 ELSE g.y2 END AS DOUBLE) AS theta FROM parts)"""
+READ_INDEXED_LINES_SQL = f"""WITH {_INDEXED} SELECT path, line_no, pix, phi, theta FROM idx
+    WHERE pix IS NOT NULL AND phi IS NOT NULL AND theta IS NOT NULL"""
+_VER, _VER_LAST = hsql.cell_ctes("chk", 15, "expected_pix", "x")
+VERIFY_CELL_IDS_SQL = f"""WITH {_INDEXED},
+    chk AS (SELECT * FROM idx WHERE pix IS NOT NULL AND phi IS NOT NULL AND theta IS NOT NULL), {_VER}
+    SELECT path, line_no, pix, expected_pix FROM {_VER_LAST} WHERE pix <> expected_pix"""
