@@ -107,24 +107,29 @@ def measure(column: pa.Array) -> Measured:
 def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """The chance of being good for each vote pattern, by expectation-maximisation.
 
-    ``patterns`` has one row per distinct pattern. Given a document's class the
-    labellers are taken to vote independently. The start counts any vote
-    against a document as a sign that it is bad.
+    ``patterns`` has one row per distinct pattern. Bad documents come in kinds
+    that trouble different labellers, so there is one class of good documents
+    and one of bad ones per labeller, started from the documents it votes
+    against. Given the class, labellers are taken to vote independently.
     """
-    good = np.where((patterns == 2).any(axis=1), 0.1, 0.95)
+    against = (patterns == 2).astype(float)
+    n_against = against.sum(axis=1, keepdims=True)
+    start = np.where(n_against > 0, against / np.maximum(n_against, 1), 0.05 / patterns.shape[1])
+    member = np.hstack([np.where(n_against > 0, 0.001, 0.95), start])  # patterns x classes
     for _ in range(rounds):
-        share = np.stack([1 - good, good]) * counts
-        prior = (share.sum(axis=1) + 1) / (counts.sum() + 2)
-        log = np.log(prior)[:, None] + np.zeros((2, len(patterns)))
+        share = member * counts[:, None]
+        log = np.tile(np.log((share.sum(axis=0) + 0.1) / (counts.sum() + 1)), (len(patterns), 1))
         for j in range(patterns.shape[1]):
-            for c in (0, 1):
-                rate = np.bincount(patterns[:, j], share[c], minlength=3) + (0.5, 0.5 + 0.5 * c, 0.5 + 0.5 * (1 - c))
-                log[c] += np.log(rate / rate.sum())[patterns[:, j]]
-        new = 1 / (1 + np.exp(np.clip(log[0] - log[1], -30, 30)))
-        if np.abs(new - good).max(initial=0) < 1e-6:
+            for c in range(member.shape[1]):
+                rate = np.bincount(patterns[:, j], share[:, c], minlength=3) + 0.1
+                log[:, c] += np.log(rate / rate.sum())[patterns[:, j]]
+        new = np.exp(log - log.max(axis=1, keepdims=True))
+        new /= new.sum(axis=1, keepdims=True)
+        done = np.abs(new - member).max(initial=0) < 1e-6
+        member = new
+        if done:
             break
-        good = new
-    return good
+    return member[:, 0]
 
 
 def fit_scorer(m: Measured, target: np.ndarray) -> tuple[np.ndarray, float]:
