@@ -1,14 +1,16 @@
 """Connected components of a pair list, as iterated Spark joins.
 
-Used to group sources into chains of close neighbours. Each vertex carries a
-label, initially the smallest id among itself and its neighbours. A round
-lowers every label to the smallest label of its neighbours, then jumps each
-label to its own label's label, which halves chain lengths. Labels only
-decrease and stay inside the component, so at the fixed point every vertex
-holds the smallest id of its component.
+Used to group sources into chains of close neighbours. Edges are contracted by
+alternating two steps until nothing changes. In the first, every vertex links
+its larger neighbours to its smallest neighbour; in the second, its smaller
+ones. Both keep the components, and in the end every vertex hangs directly on
+the smallest one of its component. Chains shrink by a constant factor per
+round, whatever the order of their ids.
 
 Every round ends in a reliable checkpoint (in ``spark.checkpoint.dir``), so
-the lineage stays one round long and a lost executor costs one round.
+the lineage stays one round long and a lost executor costs one round. No step
+gathers the neighbours of a vertex: a hub meets its minimum in a join, which
+adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -19,39 +21,32 @@ from pyspark.sql import functions as F
 from skyspark.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str = "a", dst: str = "b", max_rounds: int = 100) -> DataFrame:
+def _contract(edges: DataFrame) -> DataFrame:
+    """One round over edges ``hi > lo``: larger neighbours first, then smaller ones."""
+    both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    large = both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+    least = large.groupBy("hi").agg(F.min("lo").alias("m"))
+    moved = large.join(least, "hi").where("lo > m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return moved.union(least.select("hi", F.col("m").alias("lo"))).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "a", dst: str = "b") -> DataFrame:
     """``node, group_id`` for every vertex of an undirected edge list.
 
-    ``group_id`` is the smallest vertex id of the component. Raises if the
-    labels have not settled after ``max_rounds`` rounds.
+    ``group_id`` is the smallest vertex id of the component. Loops and edges
+    with a null end are ignored.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    und = (
-        edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-        .union(edges.select(F.col(dst).alias("u"), F.col(src).alias("v")))
-        .where(F.col("u") != F.col("v"))
-        .distinct()
-        .checkpoint()
-    )
-    labels = und.groupBy(F.col("u").alias("node")).agg(
-        F.least(F.min("v"), F.first("u")).alias("label")
-    ).checkpoint()
-    for _ in range(max_rounds):
-        neigh = und.join(labels.select(F.col("node").alias("v"), F.col("label").alias("nl")), "v").groupBy(
-            F.col("u").alias("node")
-        ).agg(F.min("nl").alias("nl"))
-        lowered = labels.join(neigh, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
-        )
-        jumped = lowered.join(
-            lowered.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("node", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
-        new = jumped.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("group_id"))
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    ensure_checkpoint_dir(edges.sparkSession)
+    a, b = F.col(src), F.col(dst)
+    current = edges.where(a != b).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct().checkpoint()
+    digest = lambda df: df.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+    before = digest(current)
+    while before[0]:
+        current = _contract(current).checkpoint()
+        after = digest(current)
+        if after == before:
+            break
+        before = after
+    roots = current.select(F.col("lo").alias("node")).distinct()
+    return current.select(F.col("hi").alias("node"), F.col("lo").alias("group_id")).union(roots.select("node", F.col("node").alias("group_id")))
