@@ -1,6 +1,6 @@
 """Passages that repeat text of an earlier document, found exactly by column-wise suffix sorting.
 
-Every 50-byte string has an anchor: the 16-byte gram in it with the smallest
+Every 50-byte string has an anchor: the 8-byte gram in it with the smallest
 hash. Neighbouring strings with one anchor form a piece of text around it, and
 equal strings always have equal anchors at the same place. So pieces are dealt
 out by their anchor's hash, and each task sorts its own small collection.
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from skyspark.llm.textops import BYTE_VALUES, chunks, mix, range_hash, running_hash, text_bytes
 
 LENGTH = 50  # bytes of a string that counts as repeated
-GRAM = 16
+GRAM = 8
 COLUMNS = LENGTH - GRAM + 1  # places of the anchor in a string, and so of a string in a piece
 WIDTH = COLUMNS - 1 + LENGTH
 CHUNK_BYTES = 4_000_000
@@ -87,6 +87,24 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> tuple
     return Pieces(docs[owner], start - offsets[owner], first, count, text), range_hash(total, place, place + GRAM), whole
 
 
+def _may_repeat(pieces: Pieces) -> np.ndarray:
+    """Whether the anchor and its surroundings lie in two documents.
+
+    A string reaches at least 16 bytes beyond its anchor's gram on one side, so
+    repeated strings agree in the gram and 16 bytes before or after it.
+    """
+    result = np.zeros(len(pieces.docs), bool)
+    for start in (COLUMNS - 1, COLUMNS - 1 - 16):
+        parts = np.ascontiguousarray(pieces.text[:, start : start + 24]).view(np.uint64)
+        key = mix(mix(parts[:, 0]) + parts[:, 1]) + parts[:, 2]
+        order = np.argsort(key, kind="stable")
+        group = np.flatnonzero(np.diff(key[order], prepend=~key[order][:1]) != 0)
+        doc = pieces.docs[order]
+        shared = np.minimum.reduceat(doc, group) != np.maximum.reduceat(doc, group)
+        result[order] |= np.repeat(shared, np.diff(np.append(group, len(order))))
+    return result
+
+
 def _least_between(values: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The minimum of ``values[left + 1 .. right]`` for each pair, from minima over powers of two."""
     size = right - left
@@ -206,14 +224,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             return
         pieces = Pieces(*np.concatenate(numbers, axis=1), np.concatenate(texts))
         del numbers, texts
-        # Only anchors that lie in two documents can have a repeated string.
-        gram = np.ascontiguousarray(pieces.text[:, COLUMNS - 1 : COLUMNS - 1 + GRAM]).view(np.uint64)
-        key = mix(gram[:, 0]) + gram[:, 1]
-        order = np.argsort(key, kind="stable")
-        group = np.flatnonzero(np.diff(key[order], prepend=~key[order][:1]) != 0)
-        doc = pieces.docs[order]
-        shared = np.minimum.reduceat(doc, group) != np.maximum.reduceat(doc, group)
-        pieces = pieces.take(order[np.repeat(shared, np.diff(np.append(group, len(order))))])
+        pieces = pieces.take(np.flatnonzero(_may_repeat(pieces)))
         ids, spans = _span_rows(*_spans(pieces, repeated_strings(pieces)))
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(spans, pa.binary())], names=["doc_id", "spans"])
 
@@ -231,11 +242,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     found = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
 
+    def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeezer = zstandard.ZstdCompressor(level=3)
+        for part in chunks(batches):
+            texts = [squeezer.compress((t or "").encode()) for t in part.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.binary())], names=["doc_id", "text"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor()
         for part in chunks(batches):
             rows = []
             for text, spans in zip(part.column(1).to_pylist(), part.column(2).to_pylist(), strict=True):
-                raw = (text or "").encode()
+                raw = expand.decompress(text)
                 pairs = np.frombuffer(b"".join(spans or []), "<i8").reshape(-1, 2)
                 starts, ends = _merged(pairs[:, 0], np.minimum(pairs[:, 1], len(raw)))
                 at = [0, *np.stack([starts, ends], axis=1).ravel().tolist(), len(raw)]
@@ -247,7 +265,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
             )
 
-    joined = docs.select("doc_id", "text").join(found, "doc_id", "left")
+    texts = docs.select("doc_id", "text").mapInArrow(squeeze, "doc_id long, text binary")  # they are shuffled
+    joined = texts.join(found, "doc_id", "left")
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
