@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from skyspark.operators.groups import connected_components
 from skyspark.session import ensure_checkpoint_dir
 
-SMALL_KEY = (8, 64)  # members of a key whose pairs are all compared at once: in the first round, later
-PIVOTS = 64  # of a large key, in each round after the first
+# For each round: up to how many members of a key have all their pairs compared, and
+# the pivots of a larger key. Few at first, until most near copies are linked; the
+# last entry holds for all further rounds.
+ROUNDS = ((8, 1), (24, 4), (64, 16), (64, 64))
 
 
 def overlaps(a: bytes, b: bytes, percent: int) -> bool:
@@ -72,25 +74,22 @@ def similar_groups(members: DataFrame, sets: DataFrame, percent: int = 80) -> Da
     (64-bit hashes, packed) for every node that shares a key.
     """
     ensure_checkpoint_dir(members.sparkSession)
-    links, groups, small = None, None, SMALL_KEY[0]
+    links, groups, number = None, None, 0
     columns = ("key", "node", "size", "place")
     while True:
+        small, pivots = ROUNDS[min(number, len(ROUNDS) - 1)]
         labelled = members.withColumn("label", F.col("node"))
         if groups is not None:
             labelled = members.join(groups, "node", "left").select(*columns, F.coalesce("group_id", "node").alias("label"))
-        keys = labelled.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("least"), F.min("label").alias("l0"), F.max("label").alias("l1")).where("l0 < l1")
-        live = labelled.join(keys.select("key", "n", "least"), "key")
-        if links is None:
-            live = live.withColumn("pivot", (F.col("n") <= small) | (F.col("node") == F.col("least")))
-        else:
-            slot = F.pmod(F.xxhash64("node"), F.lit(PIVOTS))
-            picked = live.groupBy("key", slot.alias("slot")).agg(F.min("node").alias("node")).select("key", "node", F.lit(True).alias("picked"))
-            live = live.join(picked, ["key", "node"], "left").withColumn("pivot", (F.col("n") <= small) | F.coalesce("picked", F.lit(False)))
-        live = live.checkpoint()
+        keys = labelled.groupBy("key").agg(F.count("*").alias("n"), F.min("label").alias("l0"), F.max("label").alias("l1")).where("l0 < l1")
+        live = labelled.join(keys.select("key", "n"), "key")
+        slot = F.pmod(F.xxhash64("node"), F.lit(pivots))
+        picked = live.where(F.col("n") > small).groupBy("key", slot.alias("slot")).agg(F.min("node").alias("node")).select("key", "node", F.lit(True).alias("picked"))
+        live = live.join(picked, ["key", "node"], "left").select(*columns, "label", ((F.col("n") <= small) | F.coalesce("picked", F.lit(False))).alias("pivot")).checkpoint()
         new = verify_pairs(_pairs(live, percent), sets, percent)
         links = (new if links is None else links.union(new)).checkpoint()
         members = live.where(~F.col("pivot")).select(*columns)
         groups = connected_components(links)
         if members.isEmpty():
             return groups
-        small = SMALL_KEY[1]
+        number += 1
