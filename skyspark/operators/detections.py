@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyspark.functions import healpix as hp
 from skyspark.operators import match as m
-from skyspark.sources.catalogs import strip_ws, usable_position
+from skyspark.sources.catalogs import is_usable, strip_ws, usable_position
 
 DETECTION_COLUMNS = [
     "det_id", "exposure_id", "ra", "dec", "flux", "flux_err", "band", "event_time", "arrival_time",
@@ -143,8 +143,10 @@ def exposure_summary(dets: DataFrame, catalogue: DataFrame, radius: float) -> Da
     """Per exposure: detections, matched ones, bands, order-8 cells, time span and largest lag."""
     u = usable(dets)
     matched = catalogue_pairs(u, catalogue, radius).select("det_id").distinct().withColumn("m", F.lit(True))
-    cells = hp.with_radec_pix(u.select("det_id", "ra", "dec"), "ra", "dec", 8, out="cell8").select("det_id", "cell8")
-    rows = dets.join(matched, "det_id", "left").join(cells, "det_id", "left")
+    ok = is_usable("ra", "dec")
+    at = {"__ok": ok, "__ra": F.when(ok, F.col("ra")).otherwise(0.0), "__dec": F.when(ok, F.col("dec")).otherwise(0.0)}
+    placed = hp.with_radec_pix(dets.withColumns(at), "__ra", "__dec", 8, out="__cell")
+    rows = placed.withColumn("cell8", F.when(F.col("__ok"), F.col("__cell"))).join(matched, "det_id", "left")
     return rows.groupBy("exposure_id").agg(
         F.count(F.lit(1)).alias("n_detections"),
         F.count_if(F.coalesce(F.col("m"), F.lit(False))).alias("n_matched"),

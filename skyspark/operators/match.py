@@ -65,9 +65,7 @@ def _grid(radius: float) -> tuple[float, float]:
         raise ValueError("radius must be positive")
     chord = 2.0 * math.sin(min(radius, math.pi) / 2.0)
     reach = chord * (1.0 + 1e-9) + 1e-15
-    side = 2.0 * reach
-    if 1.0 / side + 2 >= _KEY_OFFSET:
-        raise ValueError(f"radius {radius} rad is below the grid resolution")
+    side = max(2.0 * reach, 1.0 / (_KEY_OFFSET - 3))  # larger cubes serve a tiny radius as well
     return side, reach
 
 
@@ -214,7 +212,7 @@ def separation(metric: str, ra1: Column, dec1: Column, ra2: Column, dec2: Column
     raise ValueError(f"metric must be one of {METRICS}")
 
 
-def crossmatch(
+def match_sources(
     left: DataFrame,
     right: DataFrame,
     radius: float,

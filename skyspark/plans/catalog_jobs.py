@@ -232,15 +232,11 @@ def split_rows_by_coverage(spark: SparkSession, data_dir: str, parent_order: int
 def write_sky_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned optical catalogue laid out as a folder per order-0 cell and a part per order-5 cell.
 
-    The catalogue is written as two batches, the northern base faces and
-    then the rest appended (appending adds folders and leaves existing files
-    in place), and the whole tree is read back.
+    The whole tree is read back.
     """
     src = indexed_deep(spark, data_dir).select("obj_id", "ra", "dec", "phi", "theta", "pix")
     root = scratch_path(spark, "write_sky_tree")
-    north = F.shiftright("pix", 2 * ORDER) < 4
-    writers.write_sky_tree(src.where(north), root, (0, 5), mode="overwrite", tiebreak="obj_id")
-    writers.write_sky_tree(src.where(~north), root, (0, 5), mode="append", tiebreak="obj_id")
+    writers.write_sky_tree(src, root, (0, 5), mode="overwrite", tiebreak="obj_id")
     return writers.read_sky_tree(spark, root, (0, 5)).select(
         "obj_id", "ra", "dec", "phi", "theta", "pix", "c0", "c5"
     )

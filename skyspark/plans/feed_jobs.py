@@ -50,9 +50,12 @@ def catalog_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def moved_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects whose order-15 cell changes (or appears, or vanishes) under the corrections."""
     before = hp.with_radec_pix(base_catalogue(spark, data_dir).select("obj_id", "ra", "dec"), order=ORDER, out="old_pix")
-    merged, _ = merged_catalogue(spark, data_dir)
-    after = hp.with_radec_pix(merged.select("obj_id", "ra", "dec"), order=ORDER, out="new_pix")
-    j = before.select("obj_id", "old_pix").join(after.select("obj_id", "new_pix"), "obj_id", "full_outer")
+    valid, _ = upd.split_updates(cat.read_table(spark, data_dir, "deep_updates"))
+    # Only updated objects can move; a deleted one has no cell afterwards.
+    winners = upd.latest_updates(valid).select("obj_id", "kind", F.coalesce("ra", F.lit(0.0)).alias("ra"), F.coalesce("dec", F.lit(0.0)).alias("dec"))
+    placed = hp.with_radec_pix(winners, order=ORDER, out="__pix")
+    after = placed.select("obj_id", F.when(F.col("kind") != "delete", F.col("__pix")).alias("new_pix"))
+    j = after.join(before.select("obj_id", "old_pix"), "obj_id", "left")
     return j.where(~F.col("old_pix").eqNullSafe(F.col("new_pix"))).select("obj_id", "old_pix", "new_pix")
 
 

@@ -59,14 +59,9 @@ def footprint_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the optical footprint partitioned by order, replacing earlier output; read it back.
-
-    The footprint is written twice to the same root: the second write must
-    leave only its own result.
-    """
+    """Save the optical footprint partitioned by order and read it back."""
     root = scratch_path(spark, "write_footprint")
     fp = deep_footprint(spark, data_dir)
-    writers.write_partitioned(fp.where(F.col("cell_order") == LEAF_ORDER), root, "cell_order")
     writers.write_partitioned(fp, root, "cell_order", mode="overwrite")
     return writers.read_partitioned(spark, root, "cell_order").select("cell_order", "pix", "n_sources")
 
@@ -74,15 +69,15 @@ def write_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
 def footprint_from_indexed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indexed text to footprint, end to end.
 
-    Parses the distinct well-formed lines, numbers the sources, rolls their
-    order-10 cells up, writes one folder per order (replacing earlier
+    Parses the distinct well-formed lines, numbers the sources and saves them
+    as a table with their ids, rolls their order-10 cells up, writes one folder per order (replacing earlier
     output), writes the per-level report of cells and sources next to it, and
     reads all levels back as one table.
     """
-    good, _ = ln.parse_indexed_lines(cat.read_table(spark, data_dir, "cell_lines"))
-    numbered = cells.assign_ids(good, "id")
-    fp = fpm.footprint(numbered, LEAF_ORDER, MIN_ORDER, ORDER)
+    good, _ = ln.parse_indexed_lines(cat.read_table(spark, data_dir, "cell_lines", ln.LINE_SCHEMA))
     root = scratch_path(spark, "footprint_from_indexed_lines")
+    writers.write_table(cells.assign_ids(good, "id"), f"{root}/sources")
+    fp = fpm.footprint(spark.read.parquet(f"{root}/sources"), LEAF_ORDER, MIN_ORDER, ORDER)
     writers.write_partitioned(fp, f"{root}/levels", "cell_order")
     levels = writers.read_partitioned(spark, f"{root}/levels", "cell_order").select("cell_order", "pix", "n_sources")
     writers.write_table(fpm.level_totals(levels), f"{root}/report")

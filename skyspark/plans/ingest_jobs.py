@@ -40,7 +40,7 @@ def _persist_staged(spark: SparkSession, name: str, staged: DataFrame, good, bad
 
 def ingest_ir_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw near-infrared lines to the indexed catalogue table, bad lines quarantined."""
-    staged = ln.stage_ir_lines(cat.read_table(spark, data_dir, "ir_lines"))
+    staged = ln.stage_ir_lines(cat.read_table(spark, data_dir, "ir_lines", ln.LINE_SCHEMA))
     return _persist_staged(
         spark, "ingest_ir_lines", staged, lambda s: ln.accepted_rows(s, ORDER).select(*IR_LINE_COLUMNS), ln.rejected_rows
     )
@@ -48,7 +48,7 @@ def ingest_ir_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_deep_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw optical lines (RA, Dec in fields 1, 2) to the indexed table, bad lines quarantined."""
-    staged = ln.stage_deep_lines(cat.read_table(spark, data_dir, "deep_lines"))
+    staged = ln.stage_deep_lines(cat.read_table(spark, data_dir, "deep_lines", ln.LINE_SCHEMA))
     return _persist_staged(
         spark, "ingest_deep_lines", staged, lambda s: ln.accepted_rows(s, ORDER).select(*DEEP_LINE_COLUMNS), ln.rejected_rows
     )
@@ -56,7 +56,7 @@ def ingest_deep_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_indexed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indexed text, flat or nested, to typed rows; malformed lines quarantined."""
-    staged = ln.stage_indexed_lines(cat.read_table(spark, data_dir, "cell_lines"))
+    staged = ln.stage_indexed_lines(cat.read_table(spark, data_dir, "cell_lines", ln.LINE_SCHEMA))
     return _persist_staged(spark, "read_indexed_lines", staged, ln.indexed_accepted, ln.indexed_rejected)
 
 
@@ -66,7 +66,7 @@ def verify_cell_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     ``observe`` reports how many lines were checked and keeps the comparison
     from being inlined into the index projections.
     """
-    good, _ = ln.parse_indexed_lines(cat.read_table(spark, data_dir, "cell_lines"))
+    good, _ = ln.parse_indexed_lines(cat.read_table(spark, data_dir, "cell_lines", ln.LINE_SCHEMA))
     checked = hp.with_pix(good, "theta", "phi", ORDER, out="expected_pix").observe(
         "verified_lines", F.count(F.lit(1)).alias("n_checked")
     )
@@ -82,10 +82,9 @@ def ingest_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     parts = []
     for source, table, rule in rules:
-        lines = ln.distinct_lines(cat.read_table(spark, data_dir, table))
-        parts.append(
-            lines.select(F.lit(source).alias("source"), "path", rule(F.col("line")).alias("ok"))
-        )
+        lines = cat.read_table(spark, data_dir, table, ln.LINE_SCHEMA)
+        judged = lines.select("path", "line_no", rule(F.col("line")).alias("ok")).distinct()  # the text stays behind
+        parts.append(judged.select(F.lit(source).alias("source"), "path", "ok"))
     allp = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return allp.groupBy("source", "path").agg(
         F.count(F.lit(1)).alias("n_lines"),

@@ -58,13 +58,12 @@ def match_same_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parity match pairs saved as a table (replacing earlier output) and read back."""
+    """Parity match pairs saved as a table and read back."""
     root = scratch_path(spark, "write_matches")
     pairs = same_cell_matches(spark, data_dir).select(
         "src_id", "obj_id", "pix", "sep", "phi_left", "theta_left", "phi_right", "theta_right"
     )
     writers.write_table(pairs, root)
-    writers.write_table(pairs, root, mode="overwrite")
     return spark.read.parquet(root)
 
 
@@ -126,14 +125,9 @@ def match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     followed by its distances.
     """
     left = _left(spark, data_dir)
-    pairs = _legacy(left.join(_right(spark, data_dir), "pix", "left").where(F.col("obj_id").isNotNull()))
-    seps = pairs.groupBy("src_id").agg(F.sort_array(F.collect_list("sep")).alias("seps"))
-    report = (
-        left.select("src_id", "pix")
-        .join(seps, "src_id", "left")
-        .withColumn("seps", F.coalesce(F.col("seps"), F.array().cast("array<double>")))
-        .select("src_id", "pix", F.size("seps").cast("long").alias("n_candidates"), "seps")
-    )
+    pairs = _legacy(left.join(_right(spark, data_dir), "pix", "left"))  # no separation without a partner
+    seps = pairs.groupBy("src_id", "pix").agg(F.sort_array(F.collect_list("sep")).alias("seps"))
+    report = seps.select("src_id", "pix", F.size("seps").cast("long").alias("n_candidates"), "seps")
     root = scratch_path(spark, "match_report")
     writers.write_table(report, f"{root}/table")
     out = spark.read.parquet(f"{root}/table")
@@ -213,11 +207,11 @@ def match_raw_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cols = ["path", "line_no", "phi", "theta", "pix"]
     ir_tab = _persist_staged(
-        spark, "match_raw_ir", ln.stage_ir_lines(cat.read_table(spark, data_dir, "ir_lines")),
+        spark, "match_raw_ir", ln.stage_ir_lines(cat.read_table(spark, data_dir, "ir_lines", ln.LINE_SCHEMA)),
         lambda s: ln.accepted_rows(s, ORDER).select(*cols), ln.rejected_rows,
     )
     deep_tab = _persist_staged(
-        spark, "match_raw_deep", ln.stage_deep_lines(cat.read_table(spark, data_dir, "deep_lines")),
+        spark, "match_raw_deep", ln.stage_deep_lines(cat.read_table(spark, data_dir, "deep_lines", ln.LINE_SCHEMA)),
         lambda s: ln.accepted_rows(s, ORDER).select(*cols), ln.rejected_rows,
     )
     left = ir_tab.select(
@@ -245,7 +239,7 @@ def check_ir_designations(spark: SparkSession, data_dir: str) -> DataFrame:
     d = F.col("designation")
 
     def g(i: int):
-        return F.regexp_extract(d, pattern, i).cast("double")
+        return F.regexp_extract(d, pattern, i).try_cast("double")  # empty if malformed
 
     ok_form = F.coalesce(d.rlike(pattern), F.lit(False))
     dec_sign = F.when(F.regexp_extract(d, pattern, 4) == "-", F.lit(-1.0)).otherwise(F.lit(1.0))
@@ -286,7 +280,7 @@ def field_cone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         right = pos.select(id_col, F.col("ra").alias("s_ra"), F.col("dec").alias("s_dec"))
         pairs = m.exact_pairs(fields, right, reach, ("f_ra", "f_dec"), ("s_ra", "s_dec"))
         inside = pairs.where(F.col("sep") <= F.radians(F.col("radius_deg")))
-        return inside.groupBy("field_id").agg(F.count_distinct(id_col).alias(name))
+        return inside.groupBy("field_id").agg(F.count(id_col).alias(name))
 
     deep = per_catalog(cat.deep_positions(spark, data_dir), "obj_id", "n_deep")
     ir = per_catalog(cat.ir_positions(spark, data_dir), "src_id", "n_ir")

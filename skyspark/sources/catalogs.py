@@ -13,15 +13,17 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyspark.functions import healpix as hp
 
 INF = float("inf")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read one Parquet table ``<data_dir>/<name>.parquet``, with a given schema if there is one."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def is_finite(c: Column) -> Column:

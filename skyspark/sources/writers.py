@@ -105,7 +105,7 @@ def read_sky_region(
 
 def write_partitioned(df: DataFrame, root: str, by: str, mode: str = "overwrite") -> None:
     """Write one folder per value of ``by``; ``overwrite`` replaces earlier output."""
-    df.write.mode(mode).partitionBy(by).parquet(root)
+    df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(by).parquet(root)
 
 
 def read_partitioned(spark: SparkSession, root: str, by: str, cast: str = "int") -> DataFrame:

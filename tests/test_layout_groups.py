@@ -167,3 +167,11 @@ def test_nearest_counts_crowded_position(spark, tmp_dir):
     hist = {r.n_counterparts: r.n_sources for r in mj.match_multiplicity(spark, folder).collect()}
     assert hist == {51: 1, 0: 1}
     assert [r.src_id for r in mj.unmatched_sources(spark, folder).collect()] == [8]
+
+
+def test_a_long_chain_with_shuffled_ids_is_one_group(spark):
+    ids = list(range(1000))
+    random.Random(4).shuffle(ids)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+    got = groups.connected_components(edges).collect()
+    assert len(got) == 1000 and {r.group_id for r in got} == {0}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyspark.functions import healpix as hp
 from skyspark.operators import groups
 from skyspark.operators import match as m
+from skyspark.plans import match_jobs
 from skyspark.sources import catalogs as cat
 
 RADIUS = m.LEGACY_RADIUS
@@ -160,17 +161,17 @@ def test_cells_of_pairs_agree_with_index(spark):
     assert hp.with_radec_pix(df, order=8).first().pix == hp.pix_of_point(150.1, 2.2, 8)
 
 
-def test_crossmatch_modes_and_metrics(spark, sf0001):
+def test_match_sources_modes_and_metrics(spark, sf0001):
     a, b = derived_catalogues(spark, sf0001)
     b2 = b.withColumnRenamed("id", "id_b")
-    assert m.crossmatch(a, b2, RADIUS, "id", "id_b", mode="exact").count() == 1341
-    assert m.crossmatch(a, b2, RADIUS, "id", "id_b", mode="same_cell", metric="legacy").count() == 412
-    assert m.crossmatch(a, b2, RADIUS, "id", "id_b", mode="same_cell", metric="haversine").count() == 439
-    planar = m.crossmatch(a, b2, math.degrees(RADIUS), "id", "id_b", mode="same_cell", metric="planar")
-    planar_rad = m.crossmatch(a, b2, RADIUS, "id", "id_b", mode="same_cell", metric="planar_radians")
+    assert m.match_sources(a, b2, RADIUS, "id", "id_b", mode="exact").count() == 1341
+    assert m.match_sources(a, b2, RADIUS, "id", "id_b", mode="same_cell", metric="legacy").count() == 412
+    assert m.match_sources(a, b2, RADIUS, "id", "id_b", mode="same_cell", metric="haversine").count() == 439
+    planar = m.match_sources(a, b2, math.degrees(RADIUS), "id", "id_b", mode="same_cell", metric="planar")
+    planar_rad = m.match_sources(a, b2, RADIUS, "id", "id_b", mode="same_cell", metric="planar_radians")
     assert planar.count() == planar_rad.count() > 0
     with pytest.raises(ValueError):
-        m.crossmatch(a, b2, RADIUS, "id", "id_b", mode="exact", metric="planar")
+        m.match_sources(a, b2, RADIUS, "id", "id_b", mode="exact", metric="planar")
 
 
 def test_planar_metric_ignores_wrap(spark):
@@ -207,3 +208,22 @@ def test_grid_join_any_radius(spark, radius_arcsec):
     got = {(r.ia, r.ib) for r in m.exact_pairs(left, right, radius, ("ra_a", "dec_a"), ("ra_b", "dec_b")).collect()}
     want = _brute(a_rows, b_rows, radius)
     assert got == want and len(want) > 0
+
+
+def test_match_within_a_twentieth_of_an_arcsecond(spark):
+    step = 0.04 / 3600.0
+    a = spark.createDataFrame([(1, 150.0, 2.0), (2, 0.0, -89.9)], "id long, ra double, dec double")
+    b = spark.createDataFrame([(7, 150.0, 2.0 + step), (8, 150.0, 2.0 + 2 * step), (9, 180.0, -89.9)], "id_b long, ra_b double, dec_b double")
+    pairs = m.exact_pairs(a, b, math.radians(0.05 / 3600.0), ("ra", "dec"), ("ra_b", "dec_b"))
+    assert [(r.id, r.id_b) for r in pairs.collect()] == [(1, 7)]
+
+
+def test_malformed_designations_have_no_separation(spark, tmp_dir):
+    # Made-up designations: right, well formed but elsewhere, and three malformed ones.
+    names = ["J100000.00+020000.0", "J100100.00+020000.0", "J10000.00+020000.0", "", None]
+    rows = [(k, name, 150.0, 2.0) for k, name in enumerate(names)]
+    spark.createDataFrame(rows, "src_id long, designation string, ra double, dec double").write.parquet(f"{tmp_dir}/ir_sources.parquet")
+    got = {r.src_id: r.sep_arcsec for r in match_jobs.check_ir_designations(spark, tmp_dir).collect()}
+    assert set(got) == {1, 2, 3, 4}
+    assert got[1] == pytest.approx(900.0, rel=1e-2)
+    assert got[2] is None and got[3] is None and got[4] is None
