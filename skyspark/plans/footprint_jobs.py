@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyspark.functions import healpix as hp
 from skyspark.functions import healpix_sql as hsql
 from skyspark.operators import cells
 from skyspark.operators import footprint as fpm
@@ -93,6 +94,18 @@ def indexed_lines_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fpm.level_totals(footprint_from_indexed_lines(spark, data_dir))
 
 
+def footprint_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC month with observations: cells covered for the first time, cells and area covered so far."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("obs_time") / 86_400_000_000).cast("int"))  # UTC in any session
+    month = F.trunc(day, "month")
+    rows = indexed_deep(spark, data_dir, ("obs_time",)).select(hp.ancestor("pix", ORDER, LEAF_ORDER).alias("cell"), month.alias("month"))
+    seen = rows.groupBy("cell", "month").agg(F.lit(1).alias("one"))
+    first = seen.groupBy("cell").agg(F.min("month").alias("month")).groupBy("month").agg(F.count("*").alias("n_new"))
+    months = seen.where("month is not null").select("month").distinct().join(first, "month", "left").fillna(0, ["n_new"])
+    so_far = F.sum("n_new").over(Window.orderBy("month"))  # a row per month
+    return months.select("month", "n_new", so_far.alias("n_covered"), (so_far * hp.cell_area_sq_deg(LEAF_ORDER)).alias("area_sq_deg"))
+
+
 def footprint_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sky covered by both catalogues' footprints, as disjoint cells."""
     return fpm.overlap(indexed_deep(spark, data_dir), indexed_ir(spark, data_dir), LEAF_ORDER, MIN_ORDER, ORDER)

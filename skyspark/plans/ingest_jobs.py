@@ -46,6 +46,14 @@ def ingest_ir_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_survey_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines of any survey, read by its declared column layout, to one indexed table; bad lines quarantined."""
+    lines = spark.read.schema(ln.SURVEY_LINE_SCHEMA).parquet(f"{data_dir.rstrip('/')}/survey_lines.parquet")
+    staged = ln.stage_survey_lines(lines, cat.read_table(spark, data_dir, "survey_layouts"))
+    columns = ("path", "line_no", "survey_id", "ra", "dec", "phi", "theta", "pix")
+    return _persist_staged(spark, "ingest_survey_lines", staged, lambda s: ln.accepted_rows(s, ORDER).select(*columns), ln.rejected_rows)
+
+
 def ingest_deep_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw optical lines (RA, Dec in fields 1, 2) to the indexed table, bad lines quarantined."""
     staged = ln.stage_deep_lines(cat.read_table(spark, data_dir, "deep_lines", ln.LINE_SCHEMA))

@@ -78,6 +78,42 @@ def exact_matches(spark: SparkSession, data_dir: str, radius: float = RADIUS) ->
     return m.exact_pairs(left, right, radius, ("ir_ra", "ir_dec"), ("deep_ra", "deep_dec"))
 
 
+def match_radius_profile(spark: SparkSession, data_dir: str, n_steps: int = 20, step_arcsec: float = 0.5) -> DataFrame:
+    """Pairs of both catalogues per step of separation, and how many chance alone would give.
+
+    Chance is measured by matching again after moving one catalogue north by
+    60 arcsec, farther than any real pair.
+    """
+    right = cat.deep_positions(spark, data_dir).select("obj_id", F.col("ra").alias("deep_ra"), F.col("dec").alias("deep_dec"))
+    steps = spark.range(n_steps).select(F.col("id").cast("int").alias("step"))
+    for name, shift in (("n_pairs", 0.0), ("n_chance", 60.0)):
+        moved = F.col("dec") + F.lit(shift / 3600.0)
+        left = cat.ir_positions(spark, data_dir).where(moved <= 90.0).select("src_id", F.col("ra").alias("ir_ra"), moved.alias("ir_dec"))
+        pairs = m.exact_pairs(left, right, n_steps * step_arcsec * m.ARCSEC, ("ir_ra", "ir_dec"), ("deep_ra", "deep_dec"))
+        counts = pairs.groupBy(F.floor(F.col("sep") / (step_arcsec * m.ARCSEC)).cast("int").alias("step")).agg(F.count("*").alias(name))
+        steps = steps.join(counts, "step", "left")
+    return steps.fillna(0, ["n_pairs", "n_chance"])
+
+
+def merge_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One master catalogue: sources that are each other's nearest within the radius as one row, all others kept.
+
+    The result is written as a table and read back.
+    """
+    pairs = exact_matches(spark, data_dir).select("src_id", "obj_id", "sep")
+    of_src = pairs.groupBy("src_id").agg(F.min(F.struct("sep", "obj_id")).alias("n")).select("src_id", "n.obj_id", "n.sep")
+    of_obj = pairs.groupBy("obj_id").agg(F.min(F.struct("sep", "src_id")).alias("n")).select("obj_id", "n.src_id")
+    mutual = of_src.join(of_obj, ["src_id", "obj_id"])
+    ir = cat.ir_positions(spark, data_dir, ("k_mag",)).select("src_id", F.col("ra").alias("ir_ra"), F.col("dec").alias("ir_dec"), "k_mag")
+    deep = cat.deep_positions(spark, data_dir, ("mag_r",))
+    merged = ir.join(mutual, "src_id", "left").join(deep, "obj_id", "full_outer").select(
+        "src_id", "obj_id", "sep", F.coalesce("ra", "ir_ra").alias("ra"), F.coalesce("dec", "ir_dec").alias("dec"), "mag_r", "k_mag"
+    )
+    root = scratch_path(spark, "merge_catalogs")
+    writers.write_table(merged, root)
+    return spark.read.parquet(root)
+
+
 def match_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair under the radius wherever cell edges fall, with both positions."""
     return exact_matches(spark, data_dir).select("src_id", "obj_id", "sep", "ir_ra", "ir_dec", "deep_ra", "deep_dec")
@@ -200,14 +236,15 @@ def group_close_sources(spark: SparkSession, data_dir: str, limit_rad: float = m
 
 
 def match_raw_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index both raw line deliveries and pair same-cell lines under the legacy radius.
+    """Index the raw lines of both surveys and pair same-cell lines under the legacy radius.
 
-    Both deliveries are ingested (with quarantines) and the matched pairs are
+    Near-infrared lines come in two deliveries. All deliveries are ingested (with quarantines) and the matched pairs are
     written as a table, which is returned.
     """
     cols = ["path", "line_no", "phi", "theta", "pix"]
+    ir_lines, field_lines = (cat.read_table(spark, data_dir, t, ln.LINE_SCHEMA) for t in ("ir_lines", "ir_field_lines"))
     ir_tab = _persist_staged(
-        spark, "match_raw_ir", ln.stage_ir_lines(cat.read_table(spark, data_dir, "ir_lines", ln.LINE_SCHEMA)),
+        spark, "match_raw_ir", ln.stage_ir_lines(ir_lines.union(field_lines)),
         lambda s: ln.accepted_rows(s, ORDER).select(*cols), ln.rejected_rows,
     )
     deep_tab = _persist_staged(
