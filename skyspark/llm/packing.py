@@ -19,6 +19,7 @@ from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ TIERS = (512, 1024, 2048, 4096)
 END_OF_TEXT = 2
 POOL_TOKENS = 4_000_000  # tokens packed together in a task
 GROUP_TOKENS = 64 * 4096  # tokens of a step group
-CACHE_WORDS = 600_000  # words whose ids a task remembers
+CACHE_WORDS = 600_000  # words whose ids a Python worker remembers
 
 _PUNCTUATION = ".,;:!?"  # splits off the end of a word as a part of its own
 
@@ -76,6 +77,12 @@ class CachedTokenizer:
         return [np.frombuffer(b"".join([known[w] for w in p]) + tail, "<u4") for p in parts]
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> CachedTokenizer:
+    """The tokenizer of this Python worker; the next tasks it runs find the words of earlier ones."""
+    return CachedTokenizer(path)
+
+
 @dataclass(frozen=True, order=True)
 class Piece:
     """A run of a document's ids: ``start`` counts the ids before it."""
@@ -155,7 +162,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = CachedTokenizer(tokenizer_path)
+        tokenize = worker_tokenizer(tokenizer_path)
         task = TaskContext.get().partitionId() << 36
         number, ids, names, pool = 0, {}, {}, Pool(tiers)
 
