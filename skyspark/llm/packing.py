@@ -32,7 +32,7 @@ TIERS = (512, 1024, 2048, 4096)
 END_OF_TEXT = 2
 POOL_TOKENS = 4_000_000  # tokens packed together in a task
 GROUP_TOKENS = 64 * 4096  # tokens of a step group
-CACHE_WORDS = 600_000  # words whose ids a Python worker remembers
+CACHE_WORDS = 1_200_000  # words whose ids a Python worker remembers
 
 _PUNCTUATION = ".,;:!?"  # splits off the end of a word as a part of its own
 
@@ -60,7 +60,7 @@ class CachedTokenizer:
             bare = w.rstrip(_PUNCTUATION)
             stem = bare if bare and bare[-1].isalpha() else w
             split[w] = (stem.lower() if stem.isascii() else stem, w[len(stem) :])
-        new = list({x for pair in split.values() for x in pair} - known.keys())
+        new = list({x for pair in split.values() for x in pair if x not in known})
         for x, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             known[x] = array("I", e.ids).tobytes()
         for w, (stem, tail) in split.items():
@@ -72,7 +72,7 @@ class CachedTokenizer:
         known = self.known
         if len(known) > self.max_words:
             known.clear()
-        self._learn(set().union(*parts) - known.keys())
+        self._learn({w for p in parts for w in p if w not in known})
         tail = array("I", [end]).tobytes()
         return [np.frombuffer(b"".join([known[w] for w in p]) + tail, "<u4") for p in parts]
 
