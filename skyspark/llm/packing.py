@@ -72,9 +72,9 @@ class CachedTokenizer:
         known = self.known
         if len(known) > self.max_words:
             known.clear()
-        self._learn({w for p in parts for w in p if w not in known})
+        self._learn({w for w in set().union(*parts) if w not in known})
         tail = array("I", [end]).tobytes()
-        return [np.frombuffer(b"".join([known[w] for w in p]) + tail, "<u4") for p in parts]
+        return [np.frombuffer(b"".join(map(known.__getitem__, p)) + tail, "<u4") for p in parts]
 
 
 @lru_cache(maxsize=1)
