@@ -1,7 +1,7 @@
 """Connected components of a pair list, as iterated Spark joins.
 
 Used to group sources into chains of close neighbours. Edges are contracted by
-alternating two steps until nothing changes. In the first, every vertex links
+alternating two steps until only stars are left. In the first, every vertex links
 its larger neighbours to its smallest neighbour; in the second, its smaller
 ones. Both keep the components, and in the end every vertex hangs directly on
 the smallest one of its component. Chains shrink by a constant factor per
@@ -23,7 +23,7 @@ from skyspark.session import ensure_checkpoint_dir
 
 def _contract(edges: DataFrame) -> DataFrame:
     """One round over edges ``hi > lo``: larger neighbours first, then smaller ones."""
-    both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+    both = edges.selectExpr("inline(array(named_struct('u', hi, 'v', lo), named_struct('u', lo, 'v', hi)))")
     least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     large = both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
     least = large.groupBy("hi").agg(F.min("lo").alias("m"))
@@ -31,6 +31,12 @@ def _contract(edges: DataFrame) -> DataFrame:
     return moved.union(least.select("hi", F.col("m").alias("lo"))).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every vertex with a smaller neighbour has only that one, and no larger ones."""
+    ends = edges.selectExpr("inline(array(named_struct('v', hi, 'up', 1, 'down', 0), named_struct('v', lo, 'up', 0, 'down', 1)))")
+    return ends.groupBy("v").agg(F.sum("up").alias("ups"), F.max("down").alias("down")).where("ups + down > 1 and ups > 0").isEmpty()
+
+
 def connected_components(edges: DataFrame, src: str = "a", dst: str = "b") -> DataFrame:
     """``node, group_id`` for every vertex of an undirected edge list.
 
@@ -40,13 +46,7 @@ def connected_components(edges: DataFrame, src: str = "a", dst: str = "b") -> Da
     ensure_checkpoint_dir(edges.sparkSession)
     a, b = F.col(src), F.col(dst)
     current = edges.where(a != b).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct().checkpoint()
-    digest = lambda df: df.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
-    before = digest(current)
-    while before[0]:
+    while not _settled(current):
         current = _contract(current).checkpoint()
-        after = digest(current)
-        if after == before:
-            break
-        before = after
     roots = current.select(F.col("lo").alias("node")).distinct()
     return current.select(F.col("hi").alias("node"), F.col("lo").alias("group_id")).union(roots.select("node", F.col("node").alias("group_id")))
