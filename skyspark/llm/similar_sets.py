@@ -7,6 +7,11 @@ pairs compared at once; in a large one a few pivots are compared with the
 others, leave, and the rest goes on to the next round. So a large group of
 near copies costs about one comparison per copy, and no pair of different
 groups is left out.
+
+Before two full sets meet, their parity sketches do: each element flips one of
+256 bits, so two sketches differ in at most as many bits as the sets do in
+elements. That rules out most pairs that share little more than a key, and
+never a similar one.
 """
 
 from __future__ import annotations
@@ -24,7 +29,22 @@ from skyspark.session import ensure_checkpoint_dir
 # For each round: up to how many members of a key have all their pairs compared, and
 # the pivots of a larger key. Few at first, until most near copies are linked; the
 # last entry holds for all further rounds.
-ROUNDS = ((8, 1), (24, 4), (64, 16), (64, 64))
+ROUNDS = ((8, 1), (64, 8), (1024, 256))
+
+SKETCH = ("bits0", "bits1", "bits2", "bits3")
+
+
+def pack_sets(nodes: np.ndarray, items: np.ndarray, begin: np.ndarray) -> pa.RecordBatch:
+    """``node, size, bits0-3, items`` of non-empty sets; set i has the elements from ``begin[i]`` to ``begin[i + 1]``."""
+    flips = np.uint64(1) << ((items >> np.uint64(56)) & np.uint64(63))
+    word = items >> np.uint64(62)
+    bits = [np.bitwise_xor.reduceat(np.where(word == k, flips, np.uint64(0)), begin[:-1]) if len(nodes) else flips for k in range(len(SKETCH))]
+    packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(nodes), [None, pa.py_buffer(begin.astype(np.int64) * 8), pa.py_buffer(np.ascontiguousarray(items))])
+    columns = [pa.array(nodes, pa.int64()), pa.array(np.diff(begin), pa.int64()), *(pa.array(b.view(np.int64)) for b in bits), packed.cast(pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, names=["node", "size", *SKETCH, "items"])
+
+
+PACKED = f"node long, size long, {', '.join(f'{c} long' for c in SKETCH)}, items binary"
 
 
 def overlaps(a: bytes, b: bytes, percent: int) -> bool:
@@ -53,15 +73,17 @@ def verify_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _pairs(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of a pivot and another member of its key that may be similar and differ in label.
 
-    The sizes bound the similarity, and so do the places of the common key in
-    the two ordered sets: what comes before them isn't common.
+    The sizes bound the similarity, and so do the sketches and the places of the common
+    key in the two ordered sets: what comes before them isn't common.
     """
-    fields = ("node", "label", "size", "place")
+    fields = ("node", "label", "size", "place", *SKETCH)
     pivots = members.where("pivot").select("key", *(F.col(c).alias(f"p_{c}") for c in fields))
-    needed = f"{percent} * (size + p_size) / {100 + percent}"
+    differ = " + ".join(f"bit_count({c} ^ p_{c})" for c in SKETCH)
     met = members.join(pivots, "key").where(
-        f"p_node != node and p_label != label and 100 * least(size, p_size) >= {percent} * greatest(size, p_size)"
-        f" and least(size - place, p_size - p_place) >= {needed} - 1e-6"
+        f"(p_node < node or not pivot) and p_node != node and p_label != label"
+        f" and 100 * least(size, p_size) >= {percent} * greatest(size, p_size)"
+        f" and {100 + percent} * least(size - place, p_size - p_place) >= {percent} * (size + p_size)"
+        f" and {100 + percent} * ({differ}) <= {100 - percent} * (size + p_size)"
     )
     return met.select(F.least("p_node", "node").alias("a"), F.greatest("p_node", "node").alias("b")).distinct()
 
@@ -69,27 +91,28 @@ def _pairs(members: DataFrame, percent: int) -> DataFrame:
 def similar_groups(members: DataFrame, sets: DataFrame, percent: int = 80) -> DataFrame:
     """``node, group_id`` of every set that is similar to another, linked through any chain.
 
-    ``members`` has ``key, node``, the set's ``size`` and the ``place`` of the key in it
-    if keys are elements in a common order (0 otherwise); ``sets`` has ``node, items``
-    (64-bit hashes, packed) for every node that shares a key.
+    ``members`` has ``key, node`` and the ``place`` of the key in the set if keys are
+    elements in a common order (0 otherwise); ``sets`` has the rows of ``pack_sets`` for
+    every node that shares a key.
     """
     ensure_checkpoint_dir(members.sparkSession)
-    links, groups, number = None, None, 0
-    columns = ("key", "node", "size", "place")
+    sets = sets.checkpoint()
+    columns = ("key", "node", "size", "place", *SKETCH)
+    members = members.select("key", "node", "place").join(sets.select("node", "size", *SKETCH).distinct(), "node").select(*columns)
+    groups, number = None, 0
     while True:
         small, pivots = ROUNDS[min(number, len(ROUNDS) - 1)]
         labelled = members.withColumn("label", F.col("node"))
         if groups is not None:
             labelled = members.join(groups, "node", "left").select(*columns, F.coalesce("group_id", "node").alias("label"))
-        keys = labelled.groupBy("key").agg(F.count("*").alias("n"), F.min("label").alias("l0"), F.max("label").alias("l1")).where("l0 < l1")
-        live = labelled.join(keys.select("key", "n"), "key")
-        slot = F.pmod(F.xxhash64("node"), F.lit(pivots))
-        picked = live.where(F.col("n") > small).groupBy("key", slot.alias("slot")).agg(F.min("node").alias("node")).select("key", "node", F.lit(True).alias("picked"))
-        live = live.join(picked, ["key", "node"], "left").select(*columns, "label", ((F.col("n") <= small) | F.coalesce("picked", F.lit(False))).alias("pivot")).checkpoint()
-        new = verify_pairs(_pairs(live, percent), sets, percent)
-        links = (new if links is None else links.union(new)).checkpoint()
-        members = live.where(~F.col("pivot")).select(*columns)
+        keys = labelled.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("least"), F.min("label").alias("l0"), F.max("label").alias("l1")).where("l0 < l1")
+        drawn = F.pmod(F.xxhash64("node", F.lit(number)), F.col("n")) < pivots - 1  # about that many, and one for certain
+        live = labelled.join(keys.select("key", "n", "least"), "key").select(*columns, "label", ((F.col("n") <= small) | (F.col("node") == F.col("least")) | drawn).alias("pivot")).checkpoint()
+        links = verify_pairs(_pairs(live, percent), sets, percent)
+        if groups is not None:
+            links = links.union(groups.where("node != group_id"))
         groups = connected_components(links)
+        members = live.where(~F.col("pivot")).select(*columns)
         if members.isEmpty():
             return groups
         number += 1
