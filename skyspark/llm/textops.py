@@ -144,6 +144,23 @@ def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarr
     return mix(out), begin
 
 
+def sorted_within(group: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The order by group, then by unsigned value, of rows that already lie group by group.
+
+    One sort on the group and the upper bits of the value does it, unless two values
+    of a group agree in those bits.
+    """
+    bits = np.uint64(int(group[-1]).bit_length() if len(group) else 0)
+    key = values >> bits
+    if bits:
+        key |= group.astype(np.uint64) << (np.uint64(64) - bits)
+    order = np.argsort(key, kind="stable")
+    key, ordered = key[order], values[order]
+    if np.any((key[1:] == key[:-1]) & (ordered[1:] != ordered[:-1])):
+        return np.lexsort((values, group))
+    return order
+
+
 def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The indices ``starts[i] .. starts[i] + counts[i] - 1`` of every i, in order."""
     ends = np.cumsum(counts)
