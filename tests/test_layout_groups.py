@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from skyspark.operators import groups, layout
@@ -175,3 +177,17 @@ def test_a_long_chain_with_shuffled_ids_is_one_group(spark):
     edges = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
     got = groups.connected_components(edges).collect()
     assert len(got) == 1000 and {r.group_id for r in got} == {0}
+
+
+@pytest.mark.parametrize("task_edges", [7, 1 << 20])
+def test_components_do_not_depend_on_what_a_task_holds(spark, task_edges):
+    """Chains, a hub, a loop, a repeated edge and a null end, contracted in many tasks or in one."""
+    rng = np.random.default_rng(5)
+    names = rng.permutation(400) - 200
+    chain = [(int(names[i]), int(names[i + 1])) for i in range(120)]
+    hub = [(int(names[200]), int(names[i])) for i in range(201, 260)]
+    edges = spark.createDataFrame([*chain, *hub, hub[0], (7, 7), (None, 3)], "a long, b long").repartition(6)
+    got = {r.node: r.group_id for r in groups.connected_components(edges, task_edges=task_edges).collect()}
+    first, second = int(names[:121].min()), int(names[200:260].min())
+    assert got == {**{int(n): first for n in names[:121]}, **{int(n): second for n in names[200:260]}}
+    assert groups.connected_components(edges.where("a = b"), task_edges=task_edges).isEmpty()
