@@ -192,6 +192,25 @@ def with_radec_pix(
     return with_pix(staged, f"{t}theta", f"{t}phi", order, out).drop(f"{t}theta", f"{t}phi")
 
 
+def with_center(df: DataFrame, order: int, pix: str = "pix", ra: str = "ra", dec: str = "dec") -> DataFrame:
+    """Add the centre of each cell, in degrees."""
+    _check_order(order)
+    p = F.col(pix)
+    x, y = (sum((F.shiftright(p, 2 * k + odd).bitwiseAND(F.lit(1)) * F.lit(1 << k) for k in range(order)), F.lit(0)) for odd in (0, 1))
+    face = F.shiftright(p, 2 * order)
+    side = F.lit(float(1 << order))
+    out = df.withColumns({"__face": face, "__x": (x + F.lit(0.5)) / side, "__y": (y + F.lit(0.5)) / side})
+    # Distance from the north pole and the face's middle longitude, in units of a face's half diagonal.
+    down = F.floor(F.col("__face") / 4) + 2 - F.col("__x") - F.col("__y")
+    middle = F.col("__face") % 4 * 2 + F.when(F.floor(F.col("__face") / 4) == 1, 0).otherwise(1)
+    out = out.withColumns({"__down": down, "__middle": middle})
+    ring = F.least(F.col("__down"), 4 - F.col("__down"), F.lit(1.0))  # shorter than 1 in the polar caps
+    cap = F.lit(1.0) - ring * ring / 3
+    z = F.when(F.col("__down") < 1, cap).when(F.col("__down") > 3, -cap).otherwise((2 - F.col("__down")) * 2 / 3)
+    turn = (F.col("__middle") + (F.col("__x") - F.col("__y")) / ring) * 45
+    return out.withColumns({ra: wrap_ra(turn), dec: F.degrees(F.asin(z))}).drop("__face", "__x", "__y", "__down", "__middle")
+
+
 def pix_of_point(ra_deg: float, dec_deg: float, order: int) -> int:
     """Cell id of one fixed position, e.g. a region named by a query parameter.
 

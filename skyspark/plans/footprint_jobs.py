@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from skyspark.functions import healpix as hp
 from skyspark.functions import healpix_sql as hsql
 from skyspark.operators import cells
 from skyspark.operators import footprint as fpm
+from skyspark.operators import match as m
 from skyspark.plans.catalog_jobs import ORDER, indexed_deep, indexed_ir
 from skyspark.session import scratch_path
 from skyspark.sources import catalogs as cat
@@ -47,6 +50,32 @@ def level_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return fpm.level_totals(deep_footprint(spark, data_dir))
 
 
+def footprint_coverage_of_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per survey field, the cells in its cone and the share of them that each catalogue covers.
+
+    Coarse cells near a field are found by a distance join; only their
+    descendants are tested against the cone.
+    """
+    coarse = LEAF_ORDER // 2
+    fields = cat.read_table(spark, data_dir, "sky_fields").select("field_id", "ra_center", "dec_center", "radius_deg")
+    widest = fields.agg(F.max("radius_deg")).first()[0] or 0.0
+    margin = 2.0 * math.sqrt(4.0 * math.pi / hp.n_cells(coarse))  # more than from a cell's centre to its corners
+    centres = hp.with_center(spark.range(hp.n_cells(coarse)).withColumnRenamed("id", "near"), coarse, "near")
+    near = m.exact_pairs(fields, centres, math.radians(widest) + margin, ("ra_center", "dec_center"), ("ra", "dec"))
+    near = near.where(F.col("sep") <= F.radians("radius_deg") + margin).drop("ra", "dec")
+    below = 4 ** (LEAF_ORDER - coarse)
+    leaves = near.withColumn("pix", F.explode(F.sequence(F.col("near") * below, F.col("near") * below + (below - 1))))
+    leaves = hp.with_center(leaves, LEAF_ORDER)
+    cone = leaves.where(m.great_circle(F.col("ra_center"), F.col("dec_center"), F.col("ra"), F.col("dec")) <= F.radians("radius_deg"))
+    cone = cone.select("field_id", "pix")
+    for name, rows in (("deep", indexed_deep(spark, data_dir)), ("ir", indexed_ir(spark, data_dir))):
+        covered = rows.select(hp.ancestor("pix", ORDER, LEAF_ORDER).alias("pix")).distinct().withColumn(name, F.lit(1))
+        cone = cone.join(covered, "pix", "left")
+    counts = cone.groupBy("field_id").agg(F.count("*").alias("n_cells"), F.count("deep").alias("deep"), F.count("ir").alias("ir"))
+    shares = [(F.col(c) / F.col("n_cells")).alias(f"{c}_share") for c in ("deep", "ir")]
+    return fields.select("field_id").join(counts, "field_id", "left").select("field_id", F.coalesce("n_cells", F.lit(0)).alias("n_cells"), *shares)
+
+
 def footprint_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The optical footprint with the ids of the sources inside each cell.
 

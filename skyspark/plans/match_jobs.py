@@ -11,6 +11,7 @@ from skyspark.functions import healpix as hp
 from skyspark.functions import healpix_sql as hsql
 from skyspark.operators import groups
 from skyspark.operators import match as m
+from skyspark.operators import motion
 from skyspark.plans.catalog_jobs import ORDER, indexed_deep, indexed_ir
 from skyspark.plans.ingest_jobs import _persist_staged
 from skyspark.session import scratch_path
@@ -329,6 +330,15 @@ def field_cone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def match_proper_motion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-infrared sources and stars too far apart for a normal match that the star's motion brings together."""
+    stars = cat.positions(cat.read_table(spark, data_dir, "motion_stars"), "star_id", ("pm_ra", "pm_dec", "obs_time"))
+    stars = stars.where((F.abs("pm_ra") < math.inf) & (F.abs("pm_dec") < math.inf))
+    stars = stars.select("star_id", F.col("ra").alias("star_ra"), F.col("dec").alias("star_dec"), "pm_ra", "pm_dec", motion.years(F.col("obs_time")).alias("star_year"))
+    sources = cat.ir_positions(spark, data_dir, ("obs_time",)).select("src_id", "ra", "dec", motion.years(F.col("obs_time")).alias("year"))
+    return motion.match_moving(stars, sources, RADIUS)
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) --------------------
 
 _D, _DL = hsql.indexed_sources("deep_sources", "obj_id", name="d")
