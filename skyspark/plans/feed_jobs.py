@@ -42,6 +42,14 @@ def apply_catalog_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/catalog")
 
 
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each optical object with its time span, written as a table; open spans are the current catalogue."""
+    valid, _ = upd.split_updates(cat.read_table(spark, data_dir, "deep_updates"))
+    path = scratch_path(spark, "catalog_history")
+    writers.write_table(upd.versions(base_catalogue(spark, data_dir), valid), path)
+    return spark.read.parquet(path)
+
+
 def catalog_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release: upserts, deletes, rejected rows and objects touched."""
     return upd.change_log(cat.read_table(spark, data_dir, "deep_updates"))

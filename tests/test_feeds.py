@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
 import numpy as np
 import pandas as pd
 
+from skyspark.operators import updates
 from skyspark.plans import feed_jobs, match_jobs
 
 
@@ -96,3 +98,32 @@ def test_designation_check(spark, odd):
     for r in rows:
         assert r.sep_arcsec is None or r.sep_arcsec > 1.0
     assert math.isfinite(sum(r.sep_arcsec or 0.0 for r in rows))
+
+
+def test_history_of_objects(spark):
+    """Made-up updates: a change, two at one time, a deletion, a return, and an object that only the feed knows."""
+
+    def day(n):
+        return datetime.datetime(2025, 1, n)
+
+    base = spark.createDataFrame([(1, 10.0, 1.0, 20.0, " star"), (2, 20.0, 2.0, None, "")], "obj_id long, ra double, dec double, mag_r float, obj_type string")
+    rows = [
+        (1, 1, "UPSERT", 371.0, 1.0, None, "GALAXY", 5, day(3)), (2, 1, "upsert ", 12.0, 1.0, 19.0, "STAR", 5, day(3)),
+        (3, 1, "DELETE", None, None, None, None, 6, day(5)), (4, 1, "UPSERT", 13.0, 1.0, 19.0, "STAR", 7, day(9)),
+        (5, 1, "UPSERT", None, 1.0, 19.0, "STAR", 7, day(10)), (6, 3, "UPSERT", 361.0, 3.0, None, "qso", 7, day(1)),
+    ]
+    feed = spark.createDataFrame(rows, "update_id long, obj_id long, op string, ra double, dec double, mag_r float, obj_type string, release int, updated_at timestamp")
+    valid, _ = updates.split_updates(feed)
+    got = {(r.obj_id, r.valid_from): (r.ra, r.obj_type, r.release, r.valid_to) for r in updates.versions(base, valid).collect()}
+    assert got == {
+        (1, None): (10.0, "STAR", None, day(3)), (1, day(3)): (12.0, "STAR", 5, day(5)), (1, day(9)): (13.0, "STAR", 7, None),
+        (2, None): (20.0, None, None, None), (3, day(1)): (1.0, "QSO", 7, None),
+    }
+
+
+def test_open_versions_are_the_current_catalogue(spark):
+    data = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    columns = ("obj_id", "ra", "dec", "mag_r", "obj_type")
+    current = feed_jobs.catalog_history(spark, data).where("valid_to is null").select(*columns)
+    merged = feed_jobs.apply_catalog_updates(spark, data).select(*columns)
+    assert current.count() == merged.count() and current.exceptAll(merged).isEmpty()
