@@ -1,8 +1,9 @@
 """Documents that contain benchmark items, exactly or edited.
 
-Each item's rare word triples are seeds. Where a document has one, the words
-around it are aligned with the item by Smith-Waterman, and the score tells how
-much of the item is there, allowing for changed, added and dropped words.
+Each item's rarest words are seeds, as many as it takes that every copy that reaches
+the minimum score has one. Where a document has a seed, the words around it are
+aligned with the item by Smith-Waterman, and the score tells how much of the item
+is there, allowing for changed, added and dropped words.
 Benchmarks are a stated query set: they are taken in blocks of bounded size, and
 each block meets all documents.
 """
@@ -18,13 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyspark.llm.textops import Words, chunks, shingles, text_bytes, words
+from skyspark.llm.textops import Words, chunks, mix, ragged, text_bytes, words
 
-SEED_WORDS = 3
-STRETCH = 4  # of so many neighbouring triples of an item the rarest is a seed
 BLOCK_ITEMS = 20_000
 MIN_SCORE = 0.5  # of a perfect copy's score
 MATCH, MISMATCH, GAP = 2, -1, -1
+PASSAGE_WORDS = 1 << 20  # words of candidate passages looked at together; a longer passage is taken alone
 _FILTER_BITS = 22
 
 
@@ -51,10 +51,10 @@ class Seeds:
     items: np.ndarray
     places: np.ndarray
 
-    def hits(self, runs: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of an index into ``runs`` and an index into the seeds with equal hashes."""
-        at = np.flatnonzero(table[runs >> np.uint64(64 - _FILTER_BITS)])
-        low, high = (np.searchsorted(self.hashes, runs[at], side) for side in ("left", "right"))
+    def hits(self, hashes: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of an index into ``hashes`` and an index into the seeds with equal hashes."""
+        at = np.flatnonzero(table[hashes >> np.uint64(64 - _FILTER_BITS)])
+        low, high = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))
         n = high - low
         total = np.cumsum(n)
         seed = np.arange(total[-1] if len(n) else 0) - np.repeat(total - n - low, n)
@@ -66,22 +66,40 @@ class Seeds:
         return table
 
 
-def _item_words(texts: list[str | None]) -> tuple[Words, np.ndarray, np.ndarray]:
-    w = words(*text_bytes(pa.array(texts, pa.string())))
-    return w, *shingles(w.hashes, w.first, SEED_WORDS)
+def _item_words(texts: list[str | None]) -> Words:
+    return words(*text_bytes(pa.array(texts, pa.string())))
+
+
+def _needed(own: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Places of the item's rarest words, as many as it takes that no passage without them reaches the minimum.
+
+    Every other word adds at most a match to an alignment, and each of these costs
+    at least a mismatch or a gap inside it.
+    """
+    order = np.lexsort((own, counts))
+    rank = np.empty(len(own), np.int64)
+    rank[order] = np.cumsum(np.append(0, own[order][1:] != own[order][:-1]))  # equal words come together
+    low, high = 0, int(rank.max())
+    while low < high:
+        middle = (low + high) // 2
+        gain = np.append(0, np.cumsum(np.where(rank <= middle, max(MISMATCH, GAP), MATCH)))
+        if (gain - np.minimum.accumulate(gain)).max() < MIN_SCORE * MATCH * len(own):
+            high = middle
+        else:
+            low = middle + 1
+    return np.flatnonzero(rank <= low)
 
 
 def choose_seeds(docs: DataFrame, texts: list[str | None]) -> Seeds:
-    """The rarest triple of every stretch of each item, by its count over all documents."""
-    _, runs, begin = _item_words(texts)
-    wanted = np.unique(runs)
+    """The needed words of each item, the rarest ones by their count over all documents."""
+    items = _item_words(texts)
+    wanted = np.unique(items.hashes)
     every = Seeds(wanted, wanted, wanted)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, table = np.zeros(len(wanted), np.int64), every.table()
         for part in chunks(batches):
-            w = words(*text_bytes(part.column(0)))
-            _, seed = every.hits(shingles(w.hashes, w.first, SEED_WORDS)[0], table)
+            _, seed = every.hits(words(*text_bytes(part.column(0))).hashes, table)
             counts += np.bincount(seed, minlength=len(counts))
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["seed", "n"])
@@ -89,43 +107,61 @@ def choose_seeds(docs: DataFrame, texts: list[str | None]) -> Seeds:
     found = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(len(wanted), np.int64)
     counts[found["seed"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    item = np.repeat(np.arange(len(texts)), np.diff(begin))
-    place = np.arange(len(runs)) - begin[:-1][item]
-    order = np.lexsort((counts[np.searchsorted(wanted, runs)], place // STRETCH, item))
-    new = np.ones(len(order), bool)
-    new[1:] = (np.diff(item[order]) != 0) | (np.diff(place[order] // STRETCH) != 0)
-    chosen = order[new]
-    chosen = chosen[np.argsort(runs[chosen], kind="stable")]
-    return Seeds(runs[chosen], item[chosen], place[chosen])
-
-
-def _best_items(column: pa.Array, seeds: Seeds, table: np.ndarray, items: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each text its best item, that item's score, and how many items reach the minimum."""
+    counts = counts[np.searchsorted(wanted, items.hashes)]
+    spans = [slice(a, b) for a, b in zip(items.first[:-1], items.first[1:], strict=True)]
+    places = [_needed(items.hashes[own], counts[own]) if own.start < own.stop else np.zeros(0, np.int64) for own in spans]
+    item = np.repeat(np.arange(len(texts)), [len(p) for p in places])
+    place = np.concatenate([np.zeros(0, np.int64), *places])
+    hashes = items.hashes[items.first[item] + place]
+    order = np.argsort(hashes, kind="stable")
+    return Seeds(hashes[order], item[order], place[order])
+
+
+def _item_keys(item: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return mix(hashes + mix(item.astype(np.uint64)))
+
+
+def _promising(w: Words, items: Words, keys: np.ndarray, item: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Which passages have enough words of their item, close enough together, to reach the minimum in any order."""
+    size = high - low
+    passage = np.repeat(np.arange(len(size)), size)
+    own = _item_keys(item[passage], w.hashes[ragged(low, size)])
+    shared = keys[np.minimum(np.searchsorted(keys, own), len(keys) - 1)] == own
+    worth = np.where(shared, MATCH, max(MISMATCH, GAP))
+    gain = np.cumsum(worth)
+    apart = passage * (2 * MATCH * len(worth) + 1)  # lets the running minimum start anew in each passage
+    best = np.maximum.reduceat(gain - np.minimum.accumulate(gain - worth - apart) - apart, np.cumsum(size) - size)
+    return best >= MIN_SCORE * MATCH * np.diff(items.first)[item]
+
+
+def item_scores(column: pa.Array, seeds: Seeds, table: np.ndarray, items: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, item and best score over the whole text of every pair that reaches the minimum, text by text."""
     w = words(*text_bytes(column))
-    runs, begin = shingles(w.hashes, w.first, SEED_WORDS)
-    at, seed = seeds.hits(runs, table)
-    text = np.searchsorted(begin, at, "right") - 1
-    item = seeds.items[seed]
+    at, seed = seeds.hits(w.hashes, table)
+    text, item = np.searchsorted(w.first, at, "right") - 1, seeds.items[seed]
     size = np.diff(items.first)[item]
-    start = w.first[text] + at - begin[text] - seeds.places[seed]  # where the item would begin
-    best, score, n = np.full(len(column), -1), np.zeros(len(column)), np.zeros(len(column), np.int64)
-    # One alignment for all seeds of an item that put it at about the same place.
-    near = start // np.maximum(size, 1)
-    _, first = np.unique(np.stack([text, item, near]), axis=1, return_index=True)
-    passed = set()
-    for k in first.tolist():
-        t, i = int(text[k]), int(item[k])
-        if (t, i) in passed:
+    # An alignment that reaches the minimum has fewer added words than the item has words.
+    start = at - seeds.places[seed]  # where the item would begin
+    low, high = np.maximum(w.first[text], start - size), np.minimum(w.first[text + 1], start + 2 * size)
+    order = np.lexsort((low, item, text))
+    text, item, low, high = text[order], item[order], low[order], high[order]
+    new = np.ones(len(order), bool)  # passages that overlap become one
+    new[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (low[1:] > high[:-1])
+    first = np.flatnonzero(new)
+    text, item, low, high = text[first], item[first], low[first], high[np.append(first[1:], len(new))[: len(first)] - 1]
+    keys = np.unique(_item_keys(np.repeat(np.arange(len(items.first) - 1), np.diff(items.first)), items.hashes))
+    found: dict[tuple[int, int], float] = {}
+    ends = np.cumsum(high - low)
+    for some in np.split(np.arange(len(first)), np.searchsorted(ends, np.arange(PASSAGE_WORDS, ends[-1] if len(ends) else 0, PASSAGE_WORDS))):
+        if not len(some):
             continue
-        own = items.hashes[items.first[i] : items.first[i + 1]]
-        low, high = max(w.first[t], start[k] - len(own)), min(w.first[t + 1], start[k] + 2 * len(own))
-        s = align(own, w.hashes[low:high])
-        if s >= MIN_SCORE:
-            passed.add((t, i))
-            n[t] += 1
-        if s > score[t]:
-            best[t], score[t] = i, s
-    return best, score, n
+        for k in some[_promising(w, items, keys, item[some], low[some], high[some])].tolist():
+            score = align(items.hashes[items.first[item[k]] : items.first[item[k] + 1]], w.hashes[low[k] : high[k]])
+            if score >= MIN_SCORE:
+                pair = int(text[k]), int(item[k])
+                found[pair] = max(score, found.get(pair, 0.0))
+    pairs = np.array(list(found), np.int64).reshape(-1, 2)
+    return pairs[:, 0], pairs[:, 1], np.array(list(found.values()), np.float64)
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list]:
@@ -138,32 +174,35 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, score, n_items, leaked`` for every row of ``docs``.
 
     ``item_id`` is the item with the best score, ``n_items`` the number of items that
-    reach the minimum. Rows with no seed have a null item and score 0, as have
-    null and empty texts; so has every row if the benchmark is empty. With more than
+    reach the minimum. Rows without such an item have a null item and score 0; so has every row if the benchmark is empty. With more than
     one block of items, rows that share an id are merged into one.
     """
-    schema = "doc_id long, item_id long, score double, n_items long"
+    listed = "array<struct<item_id: long, score: double>>"
     found = []
     for block in _blocks(benchmark):
-        names, texts = [r.item_id for r in block], [r.text for r in block]
+        names, texts = pa.array([r.item_id for r in block], pa.int64()), [r.text for r in block]
         seeds = choose_seeds(docs, texts)
 
         def search(batches: Iterator[pa.RecordBatch], names=names, texts=texts, seeds=seeds) -> Iterator[pa.RecordBatch]:
-            items, table = _item_words(texts)[0], seeds.table()
+            items, table = _item_words(texts), seeds.table()
             for part in chunks(batches):
-                best, score, n = _best_items(part.column(1), seeds, table, items)
-                named = pa.array([names[i] if i >= 0 else None for i in best.tolist()], pa.int64())
-                yield pa.RecordBatch.from_arrays([part.column(0), named, pa.array(score), pa.array(n)], names=["doc_id", "item_id", "score", "n_items"])
+                text, item, score = item_scores(part.column(1), seeds, table, items)
+                pairs = pa.StructArray.from_arrays([names.take(pa.array(item)), pa.array(score)], names=["item_id", "score"])
+                begin = pa.array(np.searchsorted(text, np.arange(part.num_rows + 1)), pa.int32())
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(begin, pairs)], names=["doc_id", "items"])
 
-        found.append(docs.select("doc_id", "text").mapInArrow(search, schema))
+        found.append(docs.select("doc_id", "text").mapInArrow(search, f"doc_id long, items {listed}"))
     if not found:
-        return docs.selectExpr("doc_id", "cast(null as bigint) as item_id", "0D as score", "0L as n_items", "false as leaked")
+        found.append(docs.selectExpr("doc_id", f"cast(array() as {listed}) as items"))
     result = found[0]
     if len(found) > 1:
         for more in found[1:]:
             result = result.union(more)
-        result = result.groupBy("doc_id").agg(F.max_by("item_id", "score").alias("item_id"), F.max("score").alias("score"), F.sum("n_items").alias("n_items"))
-    return result.withColumn("leaked", F.col("n_items") > 0)
+        pairs = result.select("doc_id", F.explode_outer("items").alias("x")).groupBy("doc_id", "x.item_id").agg(F.max("x.score").alias("score"))
+        result = pairs.groupBy("doc_id").agg(F.collect_list(F.when(F.col("score").isNotNull(), F.struct("item_id", "score"))).alias("items"))
+    best_first = "array_sort(items, (a, b) -> case when a.score != b.score then int(sign(b.score - a.score)) when a.item_id < b.item_id then -1 when a.item_id > b.item_id then 1 else 0 end)"
+    result = result.select("doc_id", F.expr(best_first).alias("items"))
+    return result.selectExpr("doc_id", "get(items, 0).item_id as item_id", "coalesce(get(items, 0).score, 0D) as score", "bigint(size(items)) as n_items", "size(items) > 0 as leaked")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -173,10 +212,10 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         seeds = choose_seeds(docs, texts)
 
         def keep(batches: Iterator[pa.RecordBatch], texts=texts, seeds=seeds) -> Iterator[pa.RecordBatch]:
-            items, table = _item_words(texts)[0], seeds.table()
+            items, table = _item_words(texts), seeds.table()
             for part in chunks(batches):
-                _, _, n = _best_items(part.column(part.schema.get_field_index("text")), seeds, table, items)
-                yield part.filter(pa.array(n == 0))
+                text, _, _ = item_scores(part.column(part.schema.get_field_index("text")), seeds, table, items)
+                yield part.filter(pa.array(~np.isin(np.arange(part.num_rows), text)))
 
         docs = docs.mapInArrow(keep, docs.schema)
     return docs
