@@ -171,10 +171,12 @@ def _blocks(benchmark: DataFrame) -> Iterator[list]:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id, item_id, score, n_items, leaked`` for every row of ``docs``.
+    """``doc_id, item_id, score, n_items, leaked, items`` for every row of ``docs``.
 
-    ``item_id`` is the item with the best score, ``n_items`` the number of items that
-    reach the minimum. Rows without such an item have a null item and score 0; so has every row if the benchmark is empty. With more than
+    ``items`` lists ``item_id, score`` of every item that reaches the minimum, with its
+    best score over the whole text, best first; ``n_items`` is their number, ``item_id``
+    and ``score`` are those of the first. Rows without such an item have a null item
+    and score 0; so has every row if the benchmark is empty. With more than
     one block of items, rows that share an id are merged into one.
     """
     listed = "array<struct<item_id: long, score: double>>"
@@ -202,7 +204,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         result = pairs.groupBy("doc_id").agg(F.collect_list(F.when(F.col("score").isNotNull(), F.struct("item_id", "score"))).alias("items"))
     best_first = "array_sort(items, (a, b) -> case when a.score != b.score then int(sign(b.score - a.score)) when a.item_id < b.item_id then -1 when a.item_id > b.item_id then 1 else 0 end)"
     result = result.select("doc_id", F.expr(best_first).alias("items"))
-    return result.selectExpr("doc_id", "get(items, 0).item_id as item_id", "coalesce(get(items, 0).score, 0D) as score", "bigint(size(items)) as n_items", "size(items) > 0 as leaked")
+    return result.selectExpr("doc_id", "get(items, 0).item_id as item_id", "coalesce(get(items, 0).score, 0D) as score", "bigint(size(items)) as n_items", "size(items) > 0 as leaked", "items")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
