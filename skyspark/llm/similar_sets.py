@@ -6,7 +6,8 @@ as long as they aren't known to belong together: small keys have all their
 pairs compared at once; in a large one a few pivots are compared with the
 others, leave, and the rest goes on to the next round. So a large group of
 near copies costs about one comparison per copy, and no pair of different
-groups is left out.
+groups is left out. Sets that differ can share many keys: from the second round on
+they meet only in the first key that both still have.
 
 Before two full sets meet, their parity sketches do: each element flips one of
 256 bits, so two sketches differ in at most as many bits as the sets do in
@@ -77,13 +78,16 @@ def _pairs(members: DataFrame, percent: int) -> DataFrame:
     key in the two ordered sets: what comes before them isn't common.
     """
     fields = ("node", "label", "size", "place", *SKETCH)
-    pivots = members.where("pivot").select("key", *(F.col(c).alias(f"p_{c}") for c in fields))
     differ = " + ".join(f"bit_count({c} ^ p_{c})" for c in SKETCH)
+    once = ""
+    if "keys" in members.columns:
+        fields, once = (*fields, "keys"), " and key = array_min(array_intersect(keys, p_keys))"
+    pivots = members.where("pivot").select("key", *(F.col(c).alias(f"p_{c}") for c in fields))
     met = members.join(pivots, "key").where(
         f"(p_node < node or not pivot) and p_node != node and p_label != label"
         f" and 100 * least(size, p_size) >= {percent} * greatest(size, p_size)"
         f" and {100 + percent} * least(size - place, p_size - p_place) >= {percent} * (size + p_size)"
-        f" and {100 + percent} * ({differ}) <= {100 - percent} * (size + p_size)"
+        f" and {100 + percent} * ({differ}) <= {100 - percent} * (size + p_size){once}"
     )
     return met.select(F.least("p_node", "node").alias("a"), F.greatest("p_node", "node").alias("b")).distinct()
 
@@ -108,7 +112,8 @@ def similar_groups(members: DataFrame, sets: DataFrame, percent: int = 80) -> Da
         keys = labelled.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("least"), F.min("label").alias("l0"), F.max("label").alias("l1")).where("l0 < l1")
         drawn = F.pmod(F.xxhash64("node", F.lit(number)), F.col("n")) < pivots - 1  # about that many, and one for certain
         live = labelled.join(keys.select("key", "n", "least"), "key").select(*columns, "label", ((F.col("n") <= small) | (F.col("node") == F.col("least")) | drawn).alias("pivot")).checkpoint()
-        links = verify_pairs(_pairs(live, percent), sets, percent)
+        compared = live if groups is None else live.join(live.groupBy("node").agg(F.collect_list("key").alias("keys")), "node")
+        links = verify_pairs(_pairs(compared, percent), sets, percent)
         if groups is not None:
             links = links.union(groups.where("node != group_id"))
         groups = connected_components(links)
