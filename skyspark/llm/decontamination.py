@@ -176,11 +176,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``items`` lists ``item_id, score`` of every item that reaches the minimum, with its
     best score over the whole text, best first; ``n_items`` is their number, ``item_id``
     and ``score`` are those of the first. Rows without such an item have a null item
-    and score 0; so has every row if the benchmark is empty. With more than
-    one block of items, rows that share an id are merged into one.
+    and score 0; so has every row if the benchmark is empty. Repeated rows stay repeated.
     """
     listed = "array<struct<item_id: long, score: double>>"
-    found = []
+    result = docs.selectExpr("doc_id", "text", f"cast(array() as {listed}) as items")
     for block in _blocks(benchmark):
         names, texts = pa.array([r.item_id for r in block], pa.int64()), [r.text for r in block]
         seeds = choose_seeds(docs, texts)
@@ -191,17 +190,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 text, item, score = item_scores(part.column(1), seeds, table, items)
                 pairs = pa.StructArray.from_arrays([names.take(pa.array(item)), pa.array(score)], names=["item_id", "score"])
                 begin = pa.array(np.searchsorted(text, np.arange(part.num_rows + 1)), pa.int32())
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(begin, pairs)], names=["doc_id", "items"])
-
-        found.append(docs.select("doc_id", "text").mapInArrow(search, f"doc_id long, items {listed}"))
-    if not found:
-        found.append(docs.selectExpr("doc_id", f"cast(array() as {listed}) as items"))
-    result = found[0]
-    if len(found) > 1:
-        for more in found[1:]:
-            result = result.union(more)
-        pairs = result.select("doc_id", F.explode_outer("items").alias("x")).groupBy("doc_id", "x.item_id").agg(F.max("x.score").alias("score"))
-        result = pairs.groupBy("doc_id").agg(F.collect_list(F.when(F.col("score").isNotNull(), F.struct("item_id", "score"))).alias("items"))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(begin, pairs)], names=[*part.schema.names, "more"])
+
+        found = result.mapInArrow(search, f"doc_id long, text string, items {listed}, more {listed}")
+        result = found.select("doc_id", "text", F.concat("items", "more").alias("items"))
     best_first = "array_sort(items, (a, b) -> case when a.score != b.score then int(sign(b.score - a.score)) when a.item_id < b.item_id then -1 when a.item_id > b.item_id then 1 else 0 end)"
     result = result.select("doc_id", F.expr(best_first).alias("items"))
     return result.selectExpr("doc_id", "get(items, 0).item_id as item_id", "coalesce(get(items, 0).score, 0D) as score", "bigint(size(items)) as n_items", "size(items) > 0 as leaked", "items")
@@ -209,9 +201,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item, with all their columns."""
+    corpus = docs
     for block in _blocks(benchmark):
         texts = [r.text for r in block]
-        seeds = choose_seeds(docs, texts)
+        seeds = choose_seeds(corpus, texts)
 
         def keep(batches: Iterator[pa.RecordBatch], texts=texts, seeds=seeds) -> Iterator[pa.RecordBatch]:
             items, table = _item_words(texts), seeds.table()

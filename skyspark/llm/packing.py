@@ -50,6 +50,7 @@ class CachedTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's cores are Spark's to share out
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
         self.max_words = max_words
         self.known: dict[str, bytes] = {}
 
@@ -68,13 +69,21 @@ class CachedTokenizer:
 
     def __call__(self, texts: list[str | None], end: int = END_OF_TEXT) -> list[np.ndarray]:
         """Each text's ids and then ``end``, as unsigned 32-bit numbers."""
-        parts = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        marked = {i: self._whole(t) for i, t in enumerate(texts) if t and any(s in t for s in self.special)}
+        parts = [[] if i in marked else (t or "").replace("\n", " ").split(" ") for i, t in enumerate(texts)]
         known = self.known
         if len(known) > self.max_words:
             known.clear()
         self._learn({w for w in set().union(*parts) if w not in known})
         tail = array("I", [end]).tobytes()
-        return [np.frombuffer(b"".join(map(known.__getitem__, p)) + tail, "<u4") for p in parts]
+        return [np.frombuffer(marked.get(i, b"") + b"".join(map(known.__getitem__, p)) + tail, "<u4") for i, p in enumerate(parts)]
+
+    def _whole(self, text: str) -> bytes:
+        """Ids of a text that spells out special tokens, which the tokenizer looks for in whole texts."""
+        self.tokenizer.encode_special_tokens = False
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.tokenizer.encode_special_tokens = True
+        return array("I", ids).tobytes()
 
 
 @lru_cache(maxsize=1)

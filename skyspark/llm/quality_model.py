@@ -151,8 +151,18 @@ def _codes(votes: np.ndarray) -> np.ndarray:
     return votes @ (3 ** np.arange(votes.shape[1]))
 
 
+def training_texts(docs: DataFrame, n_docs: float) -> pa.Table:
+    """The texts of the ``TRAIN_DOCS`` rows with the smallest id hashes.
+
+    Of very many rows only those below a bound are sorted, which leaves about four times as many as needed.
+    """
+    order = F.xxhash64("doc_id")
+    bound = 2**63 - 1 if n_docs <= 4 * TRAIN_DOCS else int((8 * TRAIN_DOCS / n_docs - 1) * 2**63)
+    return docs.select("text", order.alias("h")).where(F.col("h") <= bound).orderBy("h").limit(TRAIN_DOCS).select("text").toArrow()
+
+
 def fit_quality(docs: DataFrame) -> tuple[np.ndarray, float]:
-    """Votes are counted over all documents; the scorer is fitted on a sample chosen by hash of the id."""
+    """Votes are counted over all documents; the scorer is fitted on a sample of them."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(3 ** len(LABELLERS), np.int64)
@@ -166,8 +176,7 @@ def fit_quality(docs: DataFrame) -> tuple[np.ndarray, float]:
     codes, counts = found["code"].to_numpy(np.int64), found["n"].to_numpy(np.float64)
     patterns = codes[:, None] // 3 ** np.arange(len(LABELLERS)) % 3
     good = dict(zip(codes.tolist(), estimate_accuracies(patterns, counts).tolist(), strict=True))
-    share = min(1.0, TRAIN_DOCS / max(1.0, counts.sum()))
-    picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text").limit(2 * TRAIN_DOCS).toArrow()
+    picked = training_texts(docs, counts.sum())
     parts = [measure(b.column(0)) for b in chunks(iter(picked.to_batches()))]
     if not parts:
         return np.zeros(BINS, np.float32), 1.0

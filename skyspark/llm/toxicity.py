@@ -136,7 +136,7 @@ def training_texts(docs: DataFrame, labels: DataFrame) -> tuple[pa.Table, np.nda
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     limits = {0: MAX_CLEAN, 1: MAX_TOXIC}
     picked = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id")).limit(n) for y, n in limits.items()]
-    rows = docs.where(F.col("text").isNotNull()).join(F.broadcast(picked[0].union(picked[1])), "doc_id").select("text", "toxic").toArrow()
+    rows = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(picked[0].union(picked[1])), "doc_id").select("text", "toxic").toArrow()
     toxic = rows.column("toxic").to_numpy().astype(np.int64)
     weight = np.where(toxic == 1, *(max(1.0, sizes.get(y, 0) / limits[y]) for y in (1, 0)))
     return rows.select(["text"]), toxic, weight
