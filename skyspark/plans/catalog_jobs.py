@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyspark.functions import healpix as hp
 from skyspark.functions import healpix_sql as hsql
-from skyspark.operators import cells, layout
+from skyspark.operators import cells, layout, neighbours
 from skyspark.session import scratch_path
 from skyspark.sources import catalogs as cat
 from skyspark.sources import lines as ln
@@ -229,6 +229,16 @@ def split_rows_by_coverage(spark: SparkSession, data_dir: str, parent_order: int
     return writers.read_partitioned(spark, root, "in_full_parent", cast="boolean").select(*cols, "in_full_parent")
 
 
+def neighbour_density(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """How crowded the sky is around each optical source, from the distance to its fifth nearest neighbour.
+
+    The density, in sources per square degree, is null where that distance is 0.
+    """
+    near = neighbours.kth_neighbour(cat.deep_positions(spark, data_dir), "obj_id", k)
+    dist = F.degrees("dist")
+    return near.select("obj_id", dist.alias("dist_deg"), F.when(dist > 0, k / (math.pi * dist * dist)).alias("density"))
+
+
 def write_sky_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned optical catalogue laid out as a folder per order-0 cell and a part per order-5 cell.
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from skyspark.functions import healpix as hp
 from skyspark.functions import healpix_sql as hsql
+from skyspark.operators.register import with_lasting_ids
 from skyspark.plans.catalog_jobs import ORDER, indexed_ir
-from skyspark.session import scratch_path
+from skyspark.session import lasting_path, scratch_path
 from skyspark.sources import catalogs as cat
 from skyspark.sources import lines as ln
 from skyspark.sources import writers
@@ -68,6 +69,19 @@ def read_indexed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _persist_staged(spark, "read_indexed_lines", staged, ln.indexed_accepted, ln.indexed_rejected)
 
 
+def assign_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source of the indexed text with an id that it keeps in later runs, written as a table.
+
+    A source is a line of a file. The register of ids lies in the shared folder, so a
+    later delivery, or the same one again, finds the ids given before.
+    """
+    sources, _ = ln.parse_indexed_lines(cat.read_table(spark, data_dir, "cell_lines", ln.LINE_SCHEMA))
+    numbered = with_lasting_ids(sources, lasting_path(spark, "source_ids"), ["path", "line_no"], "source_id")
+    path = scratch_path(spark, "assign_source_ids")
+    writers.write_table(numbered.select("path", "line_no", "source_id", "pix", "phi", "theta"), path)
+    return spark.read.parquet(path)
+
+
 def verify_cell_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indexed rows whose stored cell disagrees with the cell of their coordinates.
 

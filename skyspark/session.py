@@ -59,6 +59,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """A folder in the shared location that later runs and sessions find again.
+
+    It lies beside the folders that single sessions make for their checkpoints.
+    """
+    session_folder = ensure_checkpoint_dir(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or session_folder
+    return os.path.join(root.rstrip("/"), "lasting", name)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder.
 
