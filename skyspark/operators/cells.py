@@ -80,18 +80,19 @@ def one_per_cell(df: DataFrame, cell_order: int, id_col: str, order: int = 15, p
 def count_cells(df: DataFrame, orders: range | list[int], order: int = 15, pix: str = "pix") -> DataFrame:
     """Distinct occupied cells at each of ``orders``: ``cell_order, n_cells``.
 
-    Distinct finest cells are found once; each is expanded to its ancestors
-    and a second distinct runs on ``(cell_order, cell)`` pairs, whose count
-    shrinks fourfold per order.
+    One shuffle gathers the distinct cells below each ancestor seven orders up, at most
+    16,384 of them, and their own ancestors are counted there. What is left are those
+    coarse cells, whose number doesn't grow with the catalogue.
     """
-    orders = list(orders)
-    leaves = df.select(F.col(pix).alias("leaf")).distinct()
-    anc = leaves.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(k).alias("cell_order"), hp.ancestor("leaf", order, k).alias("cell")) for k in orders])
-        ).alias("a")
-    ).select("a.*")
-    return anc.distinct().groupBy("cell_order").agg(F.count(F.lit(1)).alias("n_cells"))
+    top = max(order - 7, 0)
+    below, above = [k for k in orders if k > top], [k for k in orders if k <= top]
+    groups = df.groupBy(hp.ancestor(pix, order, top).alias("top")).agg(F.collect_set(pix).alias("cells"))
+    sizes = [F.expr(f"size(array_distinct(transform(cells, c -> shiftright(c, {2 * (order - k)}))))").alias(f"n{k}") for k in below]
+    counts = groups.select("top", *sizes).agg(
+        *(F.sum(f"n{k}").alias(f"n{k}") for k in below), *(F.count_distinct(hp.ancestor("top", top, k)).alias(f"n{k}") for k in above)
+    )
+    rows = F.array(*(F.struct(F.lit(k).alias("cell_order"), F.col(f"n{k}").alias("n_cells")) for k in orders))
+    return counts.select(F.inline(rows)).where("n_cells > 0")
 
 
 def cell_counts(df: DataFrame, cell_order: int, order: int = 15, pix: str = "pix", name: str = "n_sources") -> DataFrame:

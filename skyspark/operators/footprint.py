@@ -114,15 +114,13 @@ def leaf_map(fp: DataFrame, leaf_order: int) -> DataFrame:
     """Every occupied leaf with the footprint cell representing it: ``leaf, cell_order, cell``.
 
     A footprint cell is full, so its contiguous leaf range is exactly the
-    occupied leaves under it; the expansion has one row per occupied leaf.
+    occupied leaves under it; the expansion has one row per occupied leaf. It goes
+    by blocks of up to 4,096 leaves, so that no array grows with the cell.
     """
     span = _leaves_per_cell("cell_order", leaf_order)
-    lo = F.col("pix") * span
-    return fp.select(
-        F.explode(F.sequence(lo, lo + span - F.lit(1))).alias("leaf"),
-        F.col("cell_order"),
-        F.col("pix").alias("cell"),
-    )
+    lo, block = F.col("pix") * span, F.least(span, F.lit(4096))
+    blocks = fp.select(F.explode(F.sequence(lo, lo + span - F.lit(1), block)).alias("first"), block.alias("n"), "cell_order", F.col("pix").alias("cell"))
+    return blocks.select(F.explode(F.sequence(F.col("first"), F.col("first") + F.col("n") - 1)).alias("leaf"), "cell_order", "cell")
 
 
 def assign_footprint_level(

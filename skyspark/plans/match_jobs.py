@@ -107,9 +107,10 @@ def merge_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     mutual = of_src.join(of_obj, ["src_id", "obj_id"])
     ir = cat.ir_positions(spark, data_dir, ("k_mag",)).select("src_id", F.col("ra").alias("ir_ra"), F.col("dec").alias("ir_dec"), "k_mag")
     deep = cat.deep_positions(spark, data_dir, ("mag_r",))
-    merged = ir.join(mutual, "src_id", "left").join(deep, "obj_id", "full_outer").select(
-        "src_id", "obj_id", "sep", F.coalesce("ra", "ir_ra").alias("ra"), F.coalesce("dec", "ir_dec").alias("dec"), "mag_r", "k_mag"
-    )
+    columns = ("src_id", "obj_id", "sep", "ra", "dec", "mag_r", "k_mag")
+    optical = deep.join(mutual.join(ir, "src_id"), "obj_id", "left").select(*columns)
+    alone = ir.join(mutual, "src_id", "left_anti").withColumnsRenamed({"ir_ra": "ra", "ir_dec": "dec"})
+    merged = optical.unionByName(alone, allowMissingColumns=True)
     root = scratch_path(spark, "merge_catalogs")
     writers.write_table(merged, root)
     return spark.read.parquet(root)

@@ -68,6 +68,7 @@ def write_sky_tree(
         staged.repartitionByRange(n, *([F.col(pix)] + ([F.col(tiebreak)] if tiebreak else [])))
         .sortWithinPartitions(*cols, pix)
         .write.mode(mode)
+        .option("partitionOverwriteMode", "static")  # replaces regions that have no new rows, too
         .partitionBy(*cols)
         .parquet(root)
     )
