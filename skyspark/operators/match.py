@@ -119,11 +119,22 @@ def exact_pairs(
     ``right_pos`` name their RA and Dec columns (degrees). Pass the smaller
     input as ``left``: it is the side expanded to up to eight rows.
     """
-    probes = grid_probe(left, *left_pos, radius)
-    homes = grid_home(right, *right_pos, radius)
-    joined = probes.join(homes, "__cube")
+    return pairs_by_cube(grid_probe(left, *left_pos, radius), grid_home(right, *right_pos, radius), radius, left_pos, right_pos, sep)
+
+
+def pairs_by_cube(
+    probes: DataFrame,
+    homes: DataFrame,
+    radius: float,
+    left_pos: tuple[str, str],
+    right_pos: tuple[str, str],
+    sep: str = "sep",
+    key: str = "__cube",
+) -> DataFrame:
+    """``exact_pairs`` of inputs that ``grid_probe`` and ``grid_home`` have given their cubes for this ``radius``."""
+    joined = probes.join(homes, key)
     d = great_circle(F.col(left_pos[0]), F.col(left_pos[1]), F.col(right_pos[0]), F.col(right_pos[1]))
-    return joined.withColumn(sep, d).where(F.col(sep) < F.lit(radius)).drop("__cube")
+    return joined.withColumn(sep, d).where(F.col(sep) < F.lit(radius)).drop(key)
 
 
 def self_pairs(df: DataFrame, id_col: str, radius: float, ra: str = "ra", dec: str = "dec") -> DataFrame:

@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 
 from skyspark.functions import healpix as hp
 from skyspark.operators import footprint as fpm
+from skyspark.operators import match as m
 from skyspark.operators import regions as rg
 from skyspark.operators import updates as upd
 from skyspark.plans.catalog_jobs import ORDER, indexed_deep
 from skyspark.plans.footprint_jobs import LEAF_ORDER
 from skyspark.session import ensure_checkpoint_dir
 from skyspark.sources import catalogs as cat
+from skyspark.sources.bucketed import store_bucketed
 from skyspark.sources.region_table import RegionTable
 
 TREE_ORDERS = (0, 5)
 FOOTPRINT_REGION_ORDER = 3
+MATCH_REGION_ORDER = 3
 MAX_SOURCES = 1000
 
 
@@ -119,3 +122,46 @@ def refresh_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
     after = _whole_footprint(cells.read()).withColumnRenamed("n", "n_after")
     return before.join(after, ["cell_order", "pix"], "full_outer").where("not (n_before <=> n_after)").select("cell_order", "pix", "n_before", "n_after")
+
+
+def stored_catalogues(spark: SparkSession, data_dir: str, radius: float) -> tuple[DataFrame, DataFrame]:
+    """The near-infrared and the optical catalogue, indexed and stored so that they match within ``radius`` without a shuffle.
+
+    Both are bucketed by the cubes of the exact match: optical sources by their own, near-infrared ones by all that their search ball touches.
+    """
+    infrared = cat.ir_positions(spark, data_dir).select("src_id", F.col("ra").alias("ir_ra"), F.col("dec").alias("ir_dec"))
+    optical = indexed_deep(spark, data_dir).select("obj_id", "ra", "dec", "pix")
+    probes = store_bucketed(m.grid_probe(infrared, "ir_ra", "ir_dec", radius, "cube"), "ir_catalogue", "cube")
+    return probes, store_bucketed(m.grid_home(optical, "ra", "dec", radius, "cube"), "deep_catalogue", "cube")
+
+
+def stored_pairs(probes: DataFrame, homes: DataFrame, radius: float) -> DataFrame:
+    """``src_id, obj_id, sep, region``: all pairs closer than ``radius``, filed by the region of the optical source."""
+    pairs = m.pairs_by_cube(probes, homes, radius, ("ir_ra", "ir_dec"), ("ra", "dec"), key="cube")
+    return pairs.select("src_id", "obj_id", "sep", hp.ancestor("pix", ORDER, MATCH_REGION_ORDER).alias("region"))
+
+
+def correct_matches(matches: RegionTable, infrared: DataFrame, changes: DataFrame, radius: float) -> DataFrame:
+    """Bring stored matches in line with changed objects: every pair of such an object that matches before or after.
+
+    ``changes`` comes from ``changed_objects``. Only regions that the objects lie in or come from are rewritten.
+    """
+    regions = [(c,) for c in touched_cells(changes, MATCH_REGION_ORDER)]
+    stored, ids = matches.read_regions(regions), changes.select("obj_id")
+    lost = stored.join(ids, "obj_id").select("src_id", "obj_id", F.col("sep").alias("sep_before")).checkpoint()
+    moved = m.grid_home(changes.where("pix is not null").select("obj_id", "ra", "dec", "pix"), "ra", "dec", radius, "cube")
+    found = stored_pairs(infrared, moved, radius).checkpoint()
+    matches.replace(regions, stored.join(ids, "obj_id", "left_anti").unionByName(found))
+    return lost.join(found.select("src_id", "obj_id", F.col("sep").alias("sep_after")), ["src_id", "obj_id"], "full_outer")
+
+
+def refresh_matches(spark: SparkSession, data_dir: str, radius: float = m.LEGACY_RADIUS) -> DataFrame:
+    """The stored matches of both catalogues brought up to date with the corrections: every pair that is found, lost or changed.
+
+    Objects without a correction are not matched again.
+    """
+    ensure_checkpoint_dir(spark)
+    infrared, optical = stored_catalogues(spark, data_dir, radius)
+    matches = RegionTable(stored_pairs(infrared, optical.hint("merge"), radius), "matches", ["region"], ["obj_id", "src_id"])
+    changes = changed_objects(optical, cat.read_table(spark, data_dir, "deep_updates")).checkpoint()
+    return correct_matches(matches, infrared, changes, radius)

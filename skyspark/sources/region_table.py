@@ -17,7 +17,7 @@ class RegionTable:
     """
 
     def __init__(self, rows: DataFrame, name: str, by: list[str], order: list[str]) -> None:
-        self.spark, self.by, self.order = rows.sparkSession, by, order
+        self.spark, self.by, self.order, self.schema = rows.sparkSession, by, order, rows.schema
         self.root = scratch_path(self.spark, name)
         self._write(rows, "errorifexists")
 
@@ -28,7 +28,7 @@ class RegionTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; a filter on the region columns opens only those folders."""
-        table = self.spark.read.parquet(self.root)
+        table = self.spark.read.schema(self.schema).parquet(self.root)  # a table without rows has no file to tell it
         return table.withColumns({c: F.col(c).cast("long") for c in self.by})
 
     def read_regions(self, regions: list[tuple[int, ...]]) -> DataFrame:
