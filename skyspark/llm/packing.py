@@ -20,13 +20,15 @@ from bisect import bisect_right, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from skyspark.llm.textops import chunks
+from skyspark.llm.textops import chunks, ragged
 
 TIERS = (512, 1024, 2048, 4096)
 END_OF_TEXT = 2
@@ -34,7 +36,6 @@ POOL_TOKENS = 4_000_000  # tokens packed together in a task
 GROUP_TOKENS = 64 * 4096  # tokens of a step group
 CACHE_WORDS = 1_200_000  # words whose ids a Python worker remembers
 
-_PUNCTUATION = ".,;:!?"  # splits off the end of a word as a part of its own
 
 
 class CachedTokenizer:
@@ -58,7 +59,7 @@ class CachedTokenizer:
         """Remember the ids of new words; most are known but for case or punctuation."""
         known, split = self.known, {}
         for w in words:
-            bare = w.rstrip(_PUNCTUATION)
+            bare = w.rstrip(punctuation)  # symbols behind a letter are a part of their own
             stem = bare if bare and bare[-1].isalpha() else w
             split[w] = (stem.lower() if stem.isascii() else stem, w[len(stem) :])
         new = list({x for pair in split.values() for x in pair if x not in known})
@@ -67,23 +68,35 @@ class CachedTokenizer:
         for w, (stem, tail) in split.items():
             known[w] = known[stem] + known[tail]
 
-    def __call__(self, texts: list[str | None], end: int = END_OF_TEXT) -> list[np.ndarray]:
+    def __call__(self, texts: pa.Array, end: int = END_OF_TEXT) -> list[np.ndarray]:
         """Each text's ids and then ``end``, as unsigned 32-bit numbers."""
-        marked = {i: self._whole(t) for i, t in enumerate(texts) if t and any(s in t for s in self.special)}
-        parts = [[] if i in marked else (t or "").replace("\n", " ").split(" ") for i, t in enumerate(texts)]
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        spelled = {i for s in self.special for i in np.flatnonzero(pc.match_substring(texts, s).to_numpy(zero_copy_only=False)).tolist()}
+        parts = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        first = parts.offsets.to_numpy()
+        coded = parts.flatten().dictionary_encode()
+        words, at = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+
         known = self.known
         if len(known) > self.max_words:
             known.clear()
-        self._learn({w for w in set().union(*parts) if w not in known})
-        tail = array("I", [end]).tobytes()
-        return [np.frombuffer(marked.get(i, b"") + b"".join(map(known.__getitem__, p)) + tail, "<u4") for i, p in enumerate(parts)]
-
-    def _whole(self, text: str) -> bytes:
+        self._learn({w for w in words if w not in known})
+        own = [known[w] for w in words]
+        sizes = np.fromiter(map(len, own), np.int64, len(own)) // 4
+        ids = np.frombuffer(b"".join(own), "<u4")[ragged((np.cumsum(sizes) - sizes)[at], sizes[at])]
+        bounds = np.concatenate([[0], np.cumsum(sizes[at])])[first].tolist()
+        tail = np.array([end], "<u4")
+        return [
+            np.concatenate([self._whole(texts[i].as_py()) if i in spelled else ids[a:b], tail])
+            for i, (a, b) in enumerate(zip(bounds, bounds[1:]))
+        ]
+
+    def _whole(self, text: str) -> np.ndarray:
         """Ids of a text that spells out special tokens, which the tokenizer looks for in whole texts."""
         self.tokenizer.encode_special_tokens = False
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         self.tokenizer.encode_special_tokens = True
-        return array("I", ids).tobytes()
+        return np.array(ids, "<u4")
 
 
 @lru_cache(maxsize=1)
@@ -200,7 +213,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
 
         key = 0
         for part in chunks(batches):
-            for name, own in zip(part.column(0).to_pylist(), tokenize(part.column(1).to_pylist()), strict=True):
+            for name, own in zip(part.column(0).to_pylist(), tokenize(part.column(1)), strict=True):
                 ids[key], names[key] = own, name
                 pool.add(key, 0, len(own))
                 key += 1
