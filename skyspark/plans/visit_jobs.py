@@ -1,4 +1,4 @@
-"""Jobs over repeated visits: completeness, vanished objects and the calibration of brightness."""
+"""Jobs over repeated visits: completeness, vanished and moving objects, and the calibration of brightness."""
 
 from __future__ import annotations
 
@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyspark.functions import healpix_sql as hsql
+from skyspark.operators import tracks
 from skyspark.operators import visits as vis
-from skyspark.operators.match import LEGACY_RADIUS
+from skyspark.operators.match import ARCSEC, LEGACY_RADIUS
 from skyspark.sources import catalogs as cat
 
 MIN_VISITS = 3
+TRACK_HOURS = 4.0
+TRACK_RATE = 60.0  # arcsec per hour; main-belt asteroids move at about half of that
 
 
 def measured_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +47,13 @@ def calibrate_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return vis.zero_points(vis.assign_objects(measured, cat.deep_positions(spark, data_dir), LEGACY_RADIUS))
 
 
+def link_moving_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving objects such as asteroids: three sources of one night, unknown to the catalogue, that advance steadily."""
+    times = cat.read_table(spark, data_dir, "visits").select("visit_id", F.col("start_time").alias("time"))
+    unknown = tracks.without_object(measured_sources(spark, data_dir), cat.deep_positions(spark, data_dir), LEGACY_RADIUS)
+    return tracks.link_tracks(unknown.join(times, "visit_id"), TRACK_HOURS, TRACK_RATE, LEGACY_RADIUS, ARCSEC)
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) --------------------
 
 
@@ -69,3 +79,25 @@ VISIT_COMPLETENESS_SQL = f"""WITH {_OBJECTS}
 VANISHED_OBJECTS_SQL = f"""WITH {_OBJECTS}
     SELECT obj_id, count(*) AS n_visits, max(start_time) AS last_visit FROM seen
     WHERE mag_r < mag_limit AND obj_id NOT IN (SELECT obj_id FROM hits) GROUP BY 1 HAVING count(*) >= {MIN_VISITS}"""
+
+
+def _chord(a: str, x: str, y: str, z: str) -> str:
+    """Angle in radians between the unit vectors of ``a`` and ``(x, y, z)``."""
+    return f"2 * asin(least(1.0, sqrt(pow({a}.x - {x}, 2) + pow({a}.y - {y}, 2) + pow({a}.z - {z}, 2)) / 2))"
+
+
+_WAY = [f"(sin((1 - part) * sep) * x1.{c} + sin(part * sep) * x3.{c}) / sin(sep)" for c in "xyz"]
+LINK_MOVING_OBJECTS_SQL = f"""WITH sources AS (SELECT DISTINCT source_id, visit_id, {hsql.RA_WRAPPED} AS ra, dec FROM visit_sources WHERE {hsql.USABLE}),
+    objects AS (SELECT DISTINCT {hsql.RA_WRAPPED} AS ra, dec FROM deep_sources WHERE {hsql.USABLE}),
+    known AS (SELECT DISTINCT s.source_id FROM sources s JOIN objects o ON o.dec BETWEEN s.dec - 0.002 AND s.dec + 0.002
+      WHERE {_apart("o", "s.ra", "s.dec")} < {LEGACY_RADIUS}),
+    unknown AS (SELECT source_id, epoch_us(start_time) / 3600e6 AS hour, cos(radians(ra)) * cos(radians(dec)) AS x,
+      sin(radians(ra)) * cos(radians(dec)) AS y, sin(radians(dec)) AS z
+      FROM sources JOIN visits USING (visit_id) WHERE source_id NOT IN (SELECT source_id FROM known)),
+    pairs AS (SELECT x1, x3, {_chord("x1", "x3.x", "x3.y", "x3.z")} AS sep FROM unknown x1 JOIN unknown x3
+      ON x3.hour > x1.hour AND x3.hour <= x1.hour + {TRACK_HOURS}
+      WHERE sep >= {LEGACY_RADIUS} AND sep <= {TRACK_RATE * ARCSEC} * (x3.hour - x1.hour)),
+    three AS (SELECT x1, x2, x3, sep, (x2.hour - x1.hour) / (x3.hour - x1.hour) AS part FROM pairs JOIN unknown x2
+      ON x2.hour > x1.hour AND x2.hour < x3.hour)
+    SELECT x1.source_id AS source_id_1, x2.source_id AS source_id_2, x3.source_id AS source_id_3, sep / {ARCSEC} / (x3.hour - x1.hour) AS rate
+    FROM three WHERE {_chord("x2", *_WAY)} < {ARCSEC}"""

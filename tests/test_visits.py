@@ -11,7 +11,9 @@ import duckdb
 import numpy as np
 import pytest
 
+from skyspark.operators import tracks
 from skyspark.operators import visits as vis
+from skyspark.operators.match import ARCSEC, LEGACY_RADIUS
 from skyspark.plans import visit_jobs as vj
 
 
@@ -37,6 +39,26 @@ def test_vanished_objects(spark, data, request):
     assert got and got == {r[0]: (r[1], r[2].timestamp()) for r in in_duckdb(folder, vj.VANISHED_OBJECTS_SQL)}
 
 
+@pytest.mark.parametrize("data", ["sf0001", "sf001", "odd"])
+def test_moving_objects(spark, data, request):
+    folder = request.getfixturevalue(data)
+    got = {(r.source_id_1, r.source_id_2, r.source_id_3): r.rate for r in vj.link_moving_objects(spark, folder).collect()}
+    assert got == pytest.approx({r[:3]: r[3] for r in in_duckdb(folder, vj.LINK_MOVING_OBJECTS_SQL)}, rel=1e-6)
+    assert got or data != "sf001"
+
+
+def test_tracks_over_ra_zero_and_a_pole(spark):
+    """Steady motion across RA 0 and over the pole; a source off the line, one ahead of time, and one too late are no part of it."""
+    step, night = 10 / 3600, 500_000.0
+    rows = [(1, 360 - step, 0.0, 0.0), (2, 0.0, 0.0, 1.0), (3, step, 0.0, 2.0), (4, 0.0, 1.5 / 3600, 1.0), (5, 0.0, 0.0, 1.5), (6, 5 * step, 0.0, 6.0)]
+    rows += [(11, 40.0, 90 - step, 0.0), (12, 77.0, 90.0, 1.0), (13, 220.0, 90 - step, 2.0)]
+    sources = spark.createDataFrame([(i, ra, dec, night + h) for i, ra, dec, h in rows], "source_id long, ra double, dec double, hour double")
+    sources = sources.selectExpr("source_id", "ra", "dec", "timestamp_micros(bigint(hour * 3600e6)) as time")
+    found = tracks.link_tracks(sources, 4.0, 60.0, LEGACY_RADIUS, ARCSEC).collect()
+    assert sorted(r[:3] for r in found) == [(1, 2, 3), (11, 12, 13)] and all(math.isclose(r.rate, 10, rel_tol=1e-6) for r in found)
+    assert tracks.link_tracks(sources.limit(0), 4.0, 60.0, LEGACY_RADIUS, ARCSEC).count() == 0
+
+
 def test_views_over_a_pole_and_ra_zero(spark):
     visits = spark.createDataFrame([(1, 10.0, 89.8, 0.5), (2, 359.9, 0.0, 0.5), (3, 50.0, 0.0, 0.1)], "visit_id long, ra_center double, dec_center double, radius_deg double")
     places = spark.createDataFrame([(190.0, 89.8), (190.0, 89.6), (0.3, 0.0), (0.5, 0.0)], "ra double, dec double")
