@@ -31,7 +31,7 @@ def _persist(spark: SparkSession, name: str, good: DataFrame, bad: DataFrame) ->
 
 
 def _persist_staged(spark: SparkSession, name: str, staged: DataFrame, good, bad) -> DataFrame:
-    """Write both outputs of one parse; the parsed lines are kept (memory, then disk) meanwhile."""
+    """Write both outputs of one pass; the staged rows are kept (memory, then disk) meanwhile."""
     staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _persist(spark, name, good(staged), bad(staged))
@@ -124,14 +124,14 @@ def write_indexed_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_deep_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated optical catalogue table; unusable positions quarantined."""
-    clean, bad = cat.clean_deep(cat.read_table(spark, data_dir, "deep_sources"))
-    return _persist(spark, "clean_deep_catalog", clean, bad)
+    judged = cat.judge_deep(cat.read_table(spark, data_dir, "deep_sources"))
+    return _persist_staged(spark, "clean_deep_catalog", judged, cat.accepted_sources, cat.rejected_sources)
 
 
 def clean_ir_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated near-infrared catalogue table; unusable positions quarantined."""
-    clean, bad = cat.clean_ir(cat.read_table(spark, data_dir, "ir_sources"))
-    return _persist(spark, "clean_ir_catalog", clean, bad)
+    judged = cat.judge_ir(cat.read_table(spark, data_dir, "ir_sources"))
+    return _persist_staged(spark, "clean_ir_catalog", judged, cat.accepted_sources, cat.rejected_sources)
 
 
 # ---- reference SQL (DuckDB, tables as views under their names) --------------------

@@ -146,26 +146,22 @@ DEEP_COLUMNS = (
 IR_COLUMNS = ("src_id", "designation", "ra", "dec", "j_mag", "h_mag", "k_mag", "ph_qual", "obs_time")
 
 
-def _split_clean(df: DataFrame, id_col: str, columns: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    distinct = df.select(*columns).dropDuplicates([id_col])
-    flagged = distinct.withColumn("reason", position_problem())
-    clean = (
-        flagged.where(F.col("reason").isNull())
-        .drop("reason")
-        .withColumn("ra", hp.wrap_ra(F.col("ra")))
-    )
-    quarantine = flagged.where(F.col("reason").isNotNull()).select(id_col, "ra", "dec", "reason")
-    return clean, quarantine
+def judge_deep(df: DataFrame) -> DataFrame:
+    """One row per optical object with the ``reason`` why its position is unusable, null if it is usable."""
+    return df.select(*DEEP_COLUMNS).dropDuplicates(["obj_id"]).withColumn("reason", position_problem())
+
+
+def judge_ir(df: DataFrame) -> DataFrame:
+    """One row per near-infrared source with the ``reason`` why its position is unusable, null if it is usable."""
+    return df.select(*IR_COLUMNS).dropDuplicates(["src_id"]).withColumn("reason", position_problem())
 
 
-def clean_deep(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cleaned optical catalogue and its quarantine ``(obj_id, ra, dec, reason)``."""
-    clean, quarantine = _split_clean(df, "obj_id", DEEP_COLUMNS)
-    clean = clean.withColumn("obj_type", normalise_type(F.col("obj_type"))).select(*DEEP_COLUMNS)
-    return clean, quarantine
+def accepted_sources(judged: DataFrame) -> DataFrame:
+    """The judged rows with a usable position, RA wrapped and object types normalised."""
+    clean = judged.where(F.col("reason").isNull()).drop("reason").withColumn("ra", hp.wrap_ra(F.col("ra")))
+    return clean.withColumn("obj_type", normalise_type(F.col("obj_type"))) if "obj_type" in clean.columns else clean
 
 
-def clean_ir(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cleaned near-infrared catalogue and its quarantine ``(src_id, ra, dec, reason)``."""
-    clean, quarantine = _split_clean(df, "src_id", IR_COLUMNS)
-    return clean.select(*IR_COLUMNS), quarantine
+def rejected_sources(judged: DataFrame) -> DataFrame:
+    """``<id>, ra, dec, reason`` of the judged rows whose position is unusable; the id is the first column."""
+    return judged.where(F.col("reason").isNotNull()).select(judged.columns[0], "ra", "dec", "reason")

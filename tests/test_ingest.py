@@ -92,7 +92,8 @@ def test_deliveries_account_for_every_line(spark, odd):
 def test_clean_deep_against_pandas(spark, odd):
     pdf = pd.read_parquet(os.path.join(odd, "deep_sources.parquet")).drop_duplicates("obj_id")
     ok = pdf.ra.notna() & pd.Series(pdf.ra.apply(lambda v: pd.notna(v) and abs(v) != float("inf"))) & pdf.dec.between(-90, 90)
-    clean, quarantine = cat.clean_deep(cat.read_table(spark, odd, "deep_sources"))
+    judged = cat.judge_deep(cat.read_table(spark, odd, "deep_sources"))
+    clean, quarantine = cat.accepted_sources(judged), cat.rejected_sources(judged)
     got = clean.toPandas().set_index("obj_id").sort_index()
     want = pdf[ok].set_index("obj_id").sort_index()
     assert list(got.index) == list(want.index)
