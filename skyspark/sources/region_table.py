@@ -12,8 +12,8 @@ class RegionTable:
     """Rows filed by their region, the columns ``by``, and sorted by ``order`` within it.
 
     The table makes its own folder in the shared location. Rows are dealt to
-    writers by ranges of ``order``, so a crowded region is spread over several of them; end ``order``
-    with an id if very many rows can share a position.
+    writers by ranges of region and ``order``, so each writes few regions and a crowded one is spread over
+    several of them; end ``order`` with an id if very many rows can share a position.
     """
 
     def __init__(self, rows: DataFrame, name: str, by: list[str], order: list[str]) -> None:
@@ -23,7 +23,7 @@ class RegionTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        sorted_rows = rows.repartitionByRange(tasks, *self.order).sortWithinPartitions(*self.by, *self.order)
+        sorted_rows = rows.repartitionByRange(tasks, *self.by, *self.order).sortWithinPartitions(*self.by, *self.order)
         sorted_rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*self.by).parquet(self.root)
 
     def read(self) -> DataFrame:

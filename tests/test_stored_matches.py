@@ -68,3 +68,10 @@ def test_matches_may_begin_and_end_empty(spark):
     assert correct("upsert", "200d") == [(1, 7, None, 0.0)] and matches.read().count() == 1
     assert correct("upsert", "10d") == [] and matches.read().count() == 1
     assert correct("delete", "10d") == [(1, 7, 0.0, None)] and matches.read().count() == 0
+
+
+def test_regions_are_stored_in_few_files(spark):
+    rows = spark.range(4000).selectExpr("id as obj_id", "id % 100 as region")
+    table = RegionTable(rows, "test_regions", ["region"], ["obj_id"])
+    assert table.read().count() == 4000
+    assert len(table.read().inputFiles()) <= 100 + int(spark.conf.get("spark.sql.shuffle.partitions"))
